@@ -22,3 +22,11 @@ def reference_sql(name: str) -> str | None:
         if path.exists():
             return path.read_text()
     return None
+
+
+def job_names_with_sql() -> list[str]:
+    """Names of all jobs that have a statement, sorted."""
+    names = set()
+    for folder in _FOLDERS:
+        names.update(path.stem for path in (_PACKAGE / folder).glob("*.sql"))
+    return sorted(names)
