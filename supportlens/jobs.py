@@ -2,13 +2,15 @@
 
 ``source_dir`` holds one Parquet table per source (``chats.parquet``,
 ``chat_parts.parquet``, ``accounts.parquet``, ``calendar_days.parquet``).
-Jobs that write (marts, snapshots, views) put their output under the shared
-folder the cluster names in ``spark.checkpoint.dir`` (see
-:mod:`supportlens.sources.store`).
+Jobs that write (marts, snapshots, views) put their output in the warehouse
+folder of :mod:`supportlens.sources.store` -- ``supportlens.warehouse.dir`` or,
+without it, a folder inside the cluster's shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supportlens.operators.chat_facts import chat_level_facts as _chat_level_facts
@@ -18,14 +20,23 @@ from supportlens.operators.accounts import (
     join_clients as _join_clients,
 )
 from supportlens.operators.dedupe import distinct_chats
-from supportlens.plans import as_written, kpis, quality, reports
+from supportlens.plans import as_written, comparison, forecast, kpis, quality, ratings, reports
+from supportlens.sources.store import PROD, ProductionRefused, Warehouse
 from supportlens.sources.tables import Sources
+from supportlens.streaming import kpi_streams
+
+# Name of the corrected daily mart in every environment's marts layer.
+DAILY_KPIS_MART = "fct_daily_kpis"
 
 
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
     return Sources.from_folder(spark, source_dir)
 
 
+def _warehouse(spark: SparkSession, source_dir: str, warehouse: str | None) -> Warehouse:
+    return Warehouse(spark, source_dir, warehouse)
+
+
 # ---------------------------------------------------------------- sources
 
 
@@ -52,9 +63,17 @@ def scan_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- corrected KPIs
 
 
-def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The corrected daily KPI mart (computed, not stored; see build_daily_kpis_mart)."""
-    return kpis.daily_kpis(_sources(spark, source_dir))
+def daily_kpis(
+    spark: SparkSession, source_dir: str, env: str = PROD, warehouse: str | None = None
+) -> DataFrame:
+    """Build the corrected daily KPI mart of ``env`` and return the stored table.
+
+    prod reads the raw tables in ``source_dir``; another environment reads its
+    snapshot.  The mart replaces the previous version whole, and becomes
+    visible only once completely written.
+    """
+    store = _warehouse(spark, source_dir, warehouse)
+    return store.store_mart(env, DAILY_KPIS_MART, kpis.daily_kpis(store.sources(env)))
 
 
 def chat_level_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,6 +139,52 @@ def kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.kpi_rollup(_sources(spark, source_dir))
 
 
+def kpi_variant_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As-written and corrected daily KPIs side by side, with a differs flag."""
+    return comparison.kpi_variant_comparison(_sources(spark, source_dir))
+
+
+# ---------------------------------------------------------------- environments
+
+
+def snapshot_sources(
+    spark: SparkSession, source_dir: str, env: str = "dev", warehouse: str | None = None
+) -> DataFrame:
+    """Replace ``env``'s snapshot with copies of the four raw tables; prod is refused."""
+    return _warehouse(spark, source_dir, warehouse).refresh_snapshot(env)
+
+
+def staging_views(
+    spark: SparkSession, source_dir: str, env: str = PROD, warehouse: str | None = None
+) -> DataFrame:
+    """Publish ``stg_*`` views of the four sources in ``env``'s staging layer."""
+    return _warehouse(spark, source_dir, warehouse).publish_staging_views(env)
+
+
+def scan_by_environment(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = PROD,
+    source: str = "chats",
+    warehouse: str | None = None,
+) -> DataFrame:
+    """A source as ``env`` reads it: raw in prod, the latest snapshot elsewhere."""
+    return _warehouse(spark, source_dir, warehouse).read_source(env, source)
+
+
+def dev_refresh_and_build(
+    spark: SparkSession, source_dir: str, env: str = "dev", warehouse: str | None = None
+) -> DataFrame:
+    """The development run: refresh the snapshot, publish staging views over it,
+    build the corrected mart from those views; returns the stored mart."""
+    if env == PROD:
+        raise ProductionRefused("the development run never writes to prod")
+    store = _warehouse(spark, source_dir, warehouse)
+    store.refresh_snapshot(env)
+    store.publish_staging_views(env)
+    return store.store_mart(env, DAILY_KPIS_MART, kpis.daily_kpis(store.staging_sources(env)))
+
+
 # ---------------------------------------------------------------- the original model
 
 
@@ -287,3 +352,119 @@ def longest_idle_gap_per_chat(spark: SparkSession, source_dir: str) -> DataFrame
 
 def source_anomaly_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.source_anomaly_report(_sources(spark, source_dir))
+
+
+# ---------------------------------------------------------------- incremental and streaming
+#
+# Here ``chats.parquet`` and ``chat_parts.parquet`` under ``source_dir`` are
+# landing folders that grow by appended batch files; accounts and the calendar
+# are read whole.  Each job keeps its state and stream checkpoint in the
+# environment's warehouse folder (or ``state_dir``) and returns its result
+# once every file that has arrived is processed.
+
+
+def _stream_job(
+    spark: SparkSession,
+    source_dir: str,
+    job: str,
+    result: str,
+    env: str,
+    warehouse: str | None,
+    state_dir: str | None,
+    max_files_per_trigger: int | None,
+) -> DataFrame:
+    store = _warehouse(spark, source_dir, warehouse)
+    paths = store.source_paths(env)
+    # A state belongs to one job reading one set of inputs.
+    inputs = hashlib.sha256(store.raw_dir.encode()).hexdigest()[:16]
+    state_dir = state_dir or f"{store.env_root(env)}/streams/{job}/{inputs}"
+    return kpi_streams.run_until_caught_up(
+        spark,
+        paths["chats"],
+        paths["chat_parts"],
+        paths["accounts"],
+        paths["calendar_days"],
+        state_dir,
+        result,
+        max_files_per_trigger,
+    )
+
+
+def daily_kpis_incremental(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = PROD,
+    warehouse: str | None = None,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Merge the days touched by newly arrived chats and parts into the stored mart."""
+    return _stream_job(spark, source_dir, "daily_kpis_incremental", "daily_kpis", env, warehouse, state_dir, None)
+
+
+def daily_kpis_streaming(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = PROD,
+    warehouse: str | None = None,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = 1,
+) -> DataFrame:
+    """The corrected daily mart kept current from chat and part streams."""
+    return _stream_job(
+        spark, source_dir, "daily_kpis_streaming", "daily_kpis", env, warehouse, state_dir, max_files_per_trigger
+    )
+
+
+def daily_chat_volume_streaming(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = PROD,
+    warehouse: str | None = None,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = 1,
+) -> DataFrame:
+    """Running real-chat counts per creation day from the chat stream."""
+    return _stream_job(
+        spark, source_dir, "daily_chat_volume_streaming", "daily_chat_volume", env, warehouse, state_dir, max_files_per_trigger
+    )
+
+
+def first_response_sla_streaming(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = PROD,
+    warehouse: str | None = None,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = 1,
+) -> DataFrame:
+    """Running first-response figures per creation day from chat and part streams."""
+    return _stream_job(
+        spark, source_dir, "first_response_sla_streaming", "first_response_sla", env, warehouse, state_dir, max_files_per_trigger
+    )
+
+
+def sla_breach_alerts_streaming(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = PROD,
+    warehouse: str | None = None,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = 1,
+) -> DataFrame:
+    """Real chats that missed a first reply within 60 s, kept current from the streams."""
+    return _stream_job(
+        spark, source_dir, "sla_breach_alerts_streaming", "sla_breach_alerts", env, warehouse, state_dir, max_files_per_trigger
+    )
+
+
+# ---------------------------------------------------------------- models
+
+
+def daily_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast real-chat volume per future calendar day, inside and outside office hours."""
+    return forecast.forecast_daily_volume(_sources(spark, source_dir))
+
+
+def rating_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted rating of every unrated real chat, learned from rated chats."""
+    return ratings.predict_ratings(_sources(spark, source_dir))

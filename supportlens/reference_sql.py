@@ -2,14 +2,19 @@
 
 Each statement lives in a ``<job name>.sql`` file beside the module that
 implements the job and reads the four sources as tables named ``chats``,
-``chat_parts``, ``accounts`` and ``calendar_days``.
+``chat_parts``, ``accounts`` and ``calendar_days``.  A statement may include
+another job's statement as ``{name}``.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
+# ``{name}`` inside a statement stands for the whole statement of job ``name``.
+_INCLUDE = re.compile(r"\{(\w+)\}")
+
 _PACKAGE = Path(__file__).parent
 _FOLDERS = ("plans", "operators", "sources", "streaming")
 
@@ -20,7 +25,7 @@ def reference_sql(name: str) -> str | None:
     for folder in _FOLDERS:
         path = _PACKAGE / folder / f"{name}.sql"
         if path.exists():
-            return path.read_text()
+            return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), path.read_text())
     return None
 
 

@@ -85,23 +85,32 @@ def table_path(root: str, name: str) -> str:
 class Sources:
     """The four sources of one environment, each read and checked on first use.
 
-    ``paths`` maps a source name to its Parquet location.  Jobs that need only
-    some of the tables never open the others.
+    ``paths`` maps a source name to its Parquet location, or, with
+    ``catalog=True``, to the catalog table or view that publishes it.  Jobs
+    that need only some of the tables never open the others.
     """
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], catalog: bool = False):
         missing = [n for n in SOURCE_NAMES if n not in paths]
         if missing:
             raise ValueError(f"no location given for sources {missing}")
         self.spark = spark
         self.paths = dict(paths)
+        self.catalog = catalog
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Sources":
         """Sources stored as ``<root>/<name>.parquet``."""
         return cls(spark, {n: table_path(root, n) for n in SOURCE_NAMES})
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, names: Mapping[str, str]) -> "Sources":
+        """Sources published as catalog tables or views, ``names`` by source."""
+        return cls(spark, names, catalog=True)
+
     def read(self, name: str, optional: Iterable[str] = ()) -> DataFrame:
+        if self.catalog:
+            return conform(self.spark.table(self.paths[name]), name, optional)
         return read_source(self.spark, self.paths[name], name, optional)
 
     @cached_property

@@ -26,6 +26,7 @@ def spark():
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="supportlens-ckpt-"))
+    session.conf.set("supportlens.warehouse.dir", tempfile.mkdtemp(prefix="supportlens-warehouse-"))
     yield session
 
 
