@@ -38,6 +38,9 @@ _NUMERIC_FEATURES = (
     "log_agent_comments",
 )
 SEED = 7
+# A leaf averages at least this many rated chats, so weak or absent signal
+# shrinks the prediction towards the mean instead of fitting noise.
+MIN_CHATS_PER_LEAF = 100
 
 
 def _log_seconds(column: str) -> F.Column:
@@ -84,7 +87,12 @@ def rating_pipeline() -> Pipeline:
             OneHotEncoder(inputCols=["channel_index"], outputCols=["channel_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "channel_vec"], outputCol="features"),
             RandomForestRegressor(
-                labelCol="rating", featuresCol="features", numTrees=40, maxDepth=6, seed=SEED
+                labelCol="rating",
+                featuresCol="features",
+                numTrees=40,
+                maxDepth=6,
+                minInstancesPerNode=MIN_CHATS_PER_LEAF,
+                seed=SEED,
             ),
         ]
     )

@@ -59,7 +59,7 @@ ACCOUNTS = [(1, False), (2, None), (3, True)]
 DAYS = ["01-01", "01-02", "01-03", "01-04"]
 
 
-def _schema(source: str) -> T.StructType:
+def schema_of(source: str) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in REQUIRED_COLUMNS[source].items()])
 
 
@@ -85,7 +85,7 @@ def write_edge_tables(spark: SparkSession, folder: str, client_1_flag: bool | No
         "calendar_days": [(day(d),) for d in DAYS],
     }
     for name, rows in tables.items():
-        spark.createDataFrame(rows, _schema(name)).coalesce(1).write.parquet(
+        spark.createDataFrame(rows, schema_of(name)).coalesce(1).write.parquet(
             os.path.join(folder, f"{name}.parquet")
         )
     return folder
