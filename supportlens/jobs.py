@@ -295,6 +295,21 @@ def first_close_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.first_close_backlog_daily(_sources(spark, source_dir))
 
 
+def agent_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per agent and calendar day: open, not yet first-closed real chats."""
+    return reports.agent_backlog_daily(_sources(spark, source_dir))
+
+
+def reply_time_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC creation hour and office-hours group: first-response share and median reply."""
+    return reports.reply_time_by_hour_of_day(_sources(spark, source_dir))
+
+
+def rating_by_first_reply_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per first-reply-time bucket and channel: real chats, rated chats and mean rating."""
+    return reports.rating_by_first_reply_bucket(_sources(spark, source_dir))
+
+
 def tag_counts_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.tag_counts_monthly(_sources(spark, source_dir))
 

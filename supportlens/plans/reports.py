@@ -17,7 +17,9 @@ from supportlens.functions.kpi import (
     REPLY_THRESHOLD_SECONDS,
     answered_count,
     answered_in_time,
+    avg_rating,
     chat_count,
+    is_outside_hours,
     outside_count,
     ratio,
 )
@@ -110,6 +112,55 @@ def exact_reply_time_percentiles_daily(sources: Sources) -> DataFrame:
     ).select("date_day", "answered_count", "p50_seconds", "p90_seconds")
 
 
+def reply_time_by_hour_of_day(sources: Sources, threshold: int = REPLY_THRESHOLD_SECONDS) -> DataFrame:
+    """Per UTC creation hour and office-hours group: first-response share and median reply.
+
+    For shift planning: which hours of the day miss the one-minute target.
+    The counts are plain partial aggregates; the exact median orders only each
+    group's histogram of distinct reply seconds, so a busy hour costs its
+    number of distinct values, not its number of chats.  At most 48 groups
+    (plus a NULL hour for chats without a creation time) meet in the final
+    null-safe join.
+    """
+    facts = real_chat_facts(sources).withColumns(
+        {
+            "hour_of_day": hour_of_day("created_at_utc"),
+            "outside_office_hours": is_outside_hours(),
+        }
+    )
+    keys = ["hour_of_day", "outside_office_hours"]
+    counts = facts.groupBy(*keys).agg(chat_count(), answered_count("answered_in_time_count", threshold))
+    medians = nearest_rank_percentiles(
+        facts, keys, "seconds_to_first_reply", {"p50_seconds": 0.5}, count_name="answered_count"
+    ).withColumnsRenamed({k: f"_{k}" for k in keys})
+    joined = counts.join(
+        medians,
+        [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys],
+        "left",
+    )
+    return joined.select(
+        *keys,
+        "chat_count",
+        "answered_in_time_count",
+        ratio("answered_in_time_count", "chat_count").alias("chat_reachability"),
+        F.coalesce(F.col("answered_count"), F.lit(0)).alias("answered_count"),
+        "p50_seconds",
+    )
+
+
+def rating_by_first_reply_bucket(sources: Sources) -> DataFrame:
+    """Per first-reply-time bucket and inbound channel: real chats, rated chats, mean rating.
+
+    Shows whether faster first replies go with better ratings; unanswered
+    chats form their own bucket.  One grouped pass over chat-level facts.
+    """
+    chats = sources.read("chats", ["source_channel"])
+    facts = chat_facts(chats, sources.chat_parts, sources.accounts, ["source_channel"])
+    return facts.groupBy(_reply_bucket().alias("reply_bucket"), "source_channel").agg(
+        chat_count(), F.count("rating").alias("rated_chat_count"), avg_rating()
+    )
+
+
 # Relative rank accuracy of the approximate percentiles: 1 / 10,000 of a group.
 PERCENTILE_ACCURACY = 10_000
 
@@ -360,6 +411,86 @@ def first_close_backlog_daily(sources: Sources) -> DataFrame:
     )
 
 
+def agent_backlog_daily(sources: Sources) -> DataFrame:
+    """Per assigned agent and calendar day: real chats opened by the day's end and
+    not yet first-closed, with the day's new and first-closed chats.
+
+    For workload balancing.  A row appears for every calendar day on which the
+    agent holds a backlog or received or first-closed a chat; unassigned chats
+    form the agent NULL.  Each chat becomes at most three dated movements
+    (created, left the backlog, first closed), summed per agent and day with a
+    map-side partial step, so an agent holding a third of all chats still
+    costs one row per day and input split.  The running sum orders one
+    agent's days, never its chats; each movement row then covers the days up
+    to the agent's next movement, clipped to the supplied calendar.
+    """
+    agent = "agent_assignee_id"
+    facts = (
+        real_chat_facts(sources, with_parts=False)
+        .select(agent, "created_day", F.to_date("first_closed_at_utc").alias("closed_day"))
+        .filter(F.col("created_day").isNotNull())  # without a creation time a chat never enters
+    )
+    closed = F.col("closed_day")
+
+    def movement(day, new: int, left, first_closed: int):
+        return F.struct(
+            day.alias("day"),
+            F.lit(new).alias("new"),
+            F.lit(left).alias("left") if isinstance(left, int) else left.alias("left"),
+            F.lit(first_closed).alias("closed"),
+        )
+
+    moves = F.array(
+        movement(F.col("created_day"), 1, 0, 0),
+        movement(F.greatest(F.col("created_day"), closed), 0, F.when(closed.isNotNull(), 1).otherwise(0), 0),
+        movement(closed, 0, 0, 1),
+    )
+    events = (
+        facts.select(agent, F.explode(moves).alias("e"))
+        .select(agent, "e.*")
+        .filter(F.col("day").isNotNull() & (F.col("new") + F.col("left") + F.col("closed") > 0))
+    )
+    per_day = events.groupBy(agent, "day").agg(
+        F.sum("new").cast("bigint").alias("new_chat_count"),
+        F.sum("left").cast("bigint").alias("_left"),
+        F.sum("closed").cast("bigint").alias("closed_count"),
+    )
+    agent_days = Window.partitionBy(agent).orderBy("day")
+    running = agent_days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = per_day.withColumns(
+        {
+            "backlog_count": F.sum(F.col("new_chat_count") - F.col("_left")).over(running).cast("bigint"),
+            "_next_day": F.lead("day").over(agent_days),
+        }
+    )
+    calendar = sources.calendar_days.select("date_day")
+    first_day = calendar.agg(F.min("date_day")).scalar()
+    last_day = calendar.agg(F.max("date_day")).scalar()
+    # The backlog holds from a movement day until the day before the next one.
+    until = F.when(
+        F.col("backlog_count") > 0, F.coalesce(F.date_sub(F.col("_next_day"), 1), last_day)
+    ).otherwise(F.col("day"))
+    start = F.greatest(F.col("day"), first_day)
+    stop = F.least(until, last_day)
+    spans = held.select(
+        agent,
+        "day",
+        "backlog_count",
+        "new_chat_count",
+        "closed_count",
+        F.explode(F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array())).alias("date_day"),
+    )
+    moved_today = F.col("date_day") == F.col("day")
+    daily = spans.select(
+        "date_day",
+        agent,
+        "backlog_count",
+        F.when(moved_today, F.col("new_chat_count")).otherwise(F.lit(0).cast("bigint")).alias("new_chat_count"),
+        F.when(moved_today, F.col("closed_count")).otherwise(F.lit(0).cast("bigint")).alias("closed_count"),
+    )
+    return daily.join(calendar, "date_day", "left_semi")
+
+
 def tag_counts_monthly(sources: Sources) -> DataFrame:
     """Per creation month and normalised tag: real chats carrying the tag."""
     chats = sources.read("chats", ["tags"])
