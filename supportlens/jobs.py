@@ -310,6 +310,16 @@ def rating_by_first_reply_bucket(spark: SparkSession, source_dir: str) -> DataFr
     return reports.rating_by_first_reply_bucket(_sources(spark, source_dir))
 
 
+def tag_reply_time_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per creation month and folded tag: real chats, first-response share, mean handling time."""
+    return reports.tag_reply_time_monthly(_sources(spark, source_dir))
+
+
+def conversation_message_gaps_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per creation day: median and 90th percentile of each real chat's longest silence."""
+    return reports.conversation_message_gaps_daily(_sources(spark, source_dir))
+
+
 def tag_counts_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.tag_counts_monthly(_sources(spark, source_dir))
 

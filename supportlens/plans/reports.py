@@ -17,6 +17,7 @@ from supportlens.functions.kpi import (
     REPLY_THRESHOLD_SECONDS,
     answered_count,
     answered_in_time,
+    avg_handling_seconds,
     avg_rating,
     chat_count,
     is_outside_hours,
@@ -31,6 +32,7 @@ from supportlens.operators.chat_facts import chat_facts
 from supportlens.operators.dedupe import distinct_chats
 from supportlens.operators.percentiles import nearest_rank_percentiles
 from supportlens.plans.kpis import real_chat_facts
+from supportlens.plans.quality import longest_idle_gap_per_chat
 from supportlens.sources.tables import Sources
 
 # Reply-time buckets of the first-reply histogram: (label, lowest, highest), bounds inclusive.
@@ -502,6 +504,60 @@ def tag_counts_monthly(sources: Sources) -> DataFrame:
     return tagged.groupBy("month_start", "tag").agg(chat_count())
 
 
+def tag_reply_time_monthly(sources: Sources, threshold: int = REPLY_THRESHOLD_SECONDS) -> DataFrame:
+    """Per creation month and folded agent tag: real chats, first-response share and
+    mean handling time, to see which topics are slow.
+
+    A chat counts once under each of its distinct folded tags; untagged chats
+    do not appear.  Tags are exploded from chat-level facts (one row per
+    chat), and the grouped sums are computed partially before the shuffle, so
+    a tag on a third of all chats costs one row per input split.
+    """
+    chats = sources.read("chats", ["tags"])
+    facts = chat_facts(chats, sources.chat_parts, sources.accounts, ["tags"])
+    tagged = facts.select(
+        F.trunc("created_day", "month").alias("month_start"),
+        F.explode(normalised_tag_set("tags")).alias("tag"),
+        "seconds_to_first_reply",
+        "seconds_to_last_close",
+    )
+    monthly = tagged.groupBy("month_start", "tag").agg(
+        chat_count(), answered_count("answered_in_time_count", threshold), avg_handling_seconds()
+    )
+    return monthly.select(
+        "month_start",
+        "tag",
+        "chat_count",
+        "answered_in_time_count",
+        ratio("answered_in_time_count", "chat_count").alias("chat_reachability"),
+        "chat_avg_handling_time_seconds",
+    )
+
+
+def conversation_message_gaps_daily(sources: Sources) -> DataFrame:
+    """Per creation day: how long real chats fall silent, to spot stalled conversations.
+
+    For every real chat with two or more messages, its longest silence between
+    consecutive messages (in whole seconds, rounded down) comes from the
+    time-sliced gap search of :func:`longest_idle_gap_per_chat`; per creation
+    day the exact nearest-rank median and 90th percentile of those silences
+    are taken over their histogram, never a sorted list of chats.
+    """
+    gaps = longest_idle_gap_per_chat(sources).select(
+        "conversation_id", F.floor("max_gap_seconds").cast("bigint").alias("longest_gap_seconds")
+    )
+    real = real_chat_facts(sources, with_parts=False).select(
+        "conversation_id", F.col("created_day").alias("date_day")
+    )
+    return nearest_rank_percentiles(
+        real.join(gaps, "conversation_id", "inner"),
+        ["date_day"],
+        "longest_gap_seconds",
+        {"p50_gap_seconds": 0.5, "p90_gap_seconds": 0.9},
+        count_name="chat_count",
+    ).select("date_day", "chat_count", "p50_gap_seconds", "p90_gap_seconds")
+
+
 def test_account_activity_daily(sources: Sources) -> DataFrame:
     """Per creation day and test account: the chats the corrected KPIs exclude."""
     chats = distinct_chats(sources.chats.select("conversation_id", "client_id", "created_at_utc"))
