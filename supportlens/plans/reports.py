@@ -377,11 +377,13 @@ def first_close_backlog_daily(sources: Sources) -> DataFrame:
         "created_day", F.to_date("first_closed_at_utc").alias("closed_day")
     )
     leave_day = F.greatest(F.col("created_day"), F.col("closed_day"))
-    entered = facts.groupBy(F.col("created_day").alias("day")).agg(
+    # Without a creation time a chat never enters the backlog; its close still counts.
+    dated = facts.filter(F.col("created_day").isNotNull())
+    entered = dated.groupBy(F.col("created_day").alias("day")).agg(
         F.count(F.lit(1)).alias("new_chat_count")
     )
     left = (
-        facts.filter(F.col("closed_day").isNotNull())
+        dated.filter(F.col("closed_day").isNotNull())
         .groupBy(leave_day.alias("day"))
         .agg(F.count(F.lit(1)).alias("_left"))
     )

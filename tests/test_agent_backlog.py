@@ -86,3 +86,21 @@ def test_agent_backlog_sums_to_daily_backlog(spark, sf001):
     totals = {r[0]: r[1] for r in per_agent.collect()}
     for r in jobs.first_close_backlog_daily(spark, sf001).collect():
         assert totals.get(r["date_day"], 0) == r["backlog_count"]
+
+
+def test_daily_backlog_skips_chats_without_creation_time(spark, backlog_dir):
+    got = {
+        r["date_day"]: (r["backlog_count"], r["new_chat_count"], r["closed_count"])
+        for r in jobs.first_close_backlog_daily(spark, backlog_dir).collect()
+    }
+    d = dt.date
+    # Chat 6 has no creation time: it is closed on 01-03 but never in the backlog.
+    assert got == {
+        d(2024, 1, 2): (1, 2, 1),
+        d(2024, 1, 3): (2, 1, 1),
+        d(2024, 1, 5): (1, 0, 1),
+        d(2024, 1, 6): (1, 0, 0),
+    }
+    assert assert_same_rows(
+        jobs.first_close_backlog_daily(spark, backlog_dir), backlog_dir, reference_sql("first_close_backlog_daily")
+    ) == 4
