@@ -33,6 +33,17 @@ def epoch_second(ts: Column | str) -> Column:
     )
 
 
+def epoch_micro(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp, read
+    from its fields like :func:`epoch_second`, without any time-zone conversion."""
+    ts = _col(ts)
+    minutes = F.datediff(F.to_date(ts), F.lit(_EPOCH_DAY).cast("date")).cast("bigint") * F.lit(1440) + (
+        F.hour(ts).cast("bigint") * F.lit(60) + F.minute(ts).cast("bigint")
+    )
+    micros_in_minute = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+    return minutes * F.lit(60_000_000) + micros_in_minute
+
+
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end`` after truncating both to whole seconds.
 

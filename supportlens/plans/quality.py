@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from supportlens.functions.text import normalise_label
-from supportlens.functions.time import epoch_second, exact_seconds_between, utc_day
+from supportlens.functions.time import epoch_micro, exact_seconds_between, utc_day
 from supportlens.operators.accounts import chats_with_unknown_client as _unknown_client
 from supportlens.operators.chat_facts import chat_facts
 from supportlens.operators.dedupe import distinct_chats, distinct_parts
@@ -128,31 +128,62 @@ def chat_part_type_counts(sources: Sources) -> DataFrame:
 
 # Width of the slices a conversation's messages are ordered in (seconds).
 GAP_SLICE_SECONDS = 3600
+# Messages one (conversation, time slice) may hold before it is cut into finer slices.
+GAP_SLICE_ROWS = 1_000_000
 
 
-def longest_idle_gap_per_chat(sources: Sources, slice_seconds: int = GAP_SLICE_SECONDS) -> DataFrame:
+def longest_idle_gap_per_chat(
+    sources: Sources, slice_seconds: int = GAP_SLICE_SECONDS, slice_rows: int = GAP_SLICE_ROWS
+) -> DataFrame:
     """Per chat with two or more messages: the longest silence between consecutive ones.
 
     Messages are ordered inside (conversation, time slice) partitions; the
     gap across a slice border is the next non-empty slice's first message
     minus this slice's last one, found by ordering the per-slice summaries.
     A conversation spanning years thus sorts its slices, never all its
-    messages in one task.
+    messages in one task.  A slice holding more than ``slice_rows`` messages
+    (a burst in one conversation) is cut into ``ceil(count / slice_rows)``
+    equal time slices; the set of such slices has at most ``messages /
+    slice_rows`` rows, so it is broadcast to the messages without shuffling
+    them.  The counts come from one extra scan of the messages, aggregated
+    map-side per (conversation, slice).
     """
-    parts = _matched_distinct_parts(sources, "created_at_utc").withColumn(
-        "_slice", F.floor(epoch_second("created_at_utc") / F.lit(slice_seconds))
+    slice_us = slice_seconds * 1_000_000
+
+    def with_slice(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_us", epoch_micro("created_at_utc"))
+        return rows.withColumn("_slice", F.floor(F.col("_us") / F.lit(slice_us)))
+
+    parts = with_slice(_matched_distinct_parts(sources, "created_at_utc"))
+    # Busy slices are found on the raw messages: copies and orphans can only
+    # raise a count, which cuts a slice finer and never changes the result.
+    hot = (
+        with_slice(sources.chat_parts.select("conversation_id", "created_at_utc"))
+        .groupBy("conversation_id", "_slice")
+        .agg(F.count(F.lit(1)).alias("_slice_n"))
+        .filter(F.col("_slice_n") > slice_rows)
+        .select("conversation_id", "_slice", F.ceil(F.col("_slice_n") / F.lit(slice_rows)).alias("_cuts"))
+    )
+    cut_width = F.greatest(F.floor(F.lit(slice_us) / F.col("_cuts")), F.lit(1))
+    parts = parts.join(F.broadcast(hot), ["conversation_id", "_slice"], "left").withColumn(
+        "_sub",
+        F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
+            F.floor((F.col("_us") - F.col("_slice") * F.lit(slice_us)) / cut_width)
+        ),
+    )
+    in_slice = Window.partitionBy("conversation_id", "_slice", "_sub").orderBy(
+        "created_at_utc", "conversation_part_id"
     )
-    in_slice = Window.partitionBy("conversation_id", "_slice").orderBy("created_at_utc", "conversation_part_id")
     inner_gaps = parts.withColumn(
         "_gap", exact_seconds_between(F.lag("created_at_utc").over(in_slice), F.col("created_at_utc"))
     )
-    slices = inner_gaps.groupBy("conversation_id", "_slice").agg(
+    slices = inner_gaps.groupBy("conversation_id", "_slice", "_sub").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max("_gap").alias("_inner_max"),
         F.min("created_at_utc").alias("_first"),
         F.max("created_at_utc").alias("_last"),
     )
-    across = Window.partitionBy("conversation_id").orderBy("_slice")
+    across = Window.partitionBy("conversation_id").orderBy("_slice", "_sub")
     stitched = slices.withColumn(
         "_border_gap", exact_seconds_between(F.lag("_last").over(across), F.col("_first"))
     )
