@@ -41,13 +41,14 @@ def components(edges: DataFrame) -> DataFrame:
     edges = stored(edges, "links")
     state = _fingerprint(edges)
     while state[0]:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = larger.distinct()
+        larger = stored(larger.distinct(), "links")
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
-        edges = stored(smaller.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
+        smaller = larger.join(least, "a").select(F.explode(F.array(F.struct("b", "m"), F.struct(F.col("a").alias("b"), "m"))).alias("e"))
+        smaller = smaller.select(F.col("e.b").alias("a"), F.col("e.m").alias("b")).where("a <> b")
+        edges = stored(smaller.distinct(), "links")
         before, state = state, _fingerprint(edges)
         if state == before:
             break
