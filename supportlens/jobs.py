@@ -188,8 +188,12 @@ def dev_refresh_and_build(
 # ---------------------------------------------------------------- the original model
 
 
-def daily_kpis_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    return as_written.daily_kpis_as_written(_sources(spark, source_dir))
+def daily_kpis_as_written(
+    spark: SparkSession, source_dir: str, env: str = PROD, warehouse: str | None = None
+) -> DataFrame:
+    """Build the original model's mart of ``env``, replacing the previous one, and return the stored table."""
+    store = _warehouse(spark, source_dir, warehouse)
+    return store.store_mart(env, "daily_kpis_as_written", as_written.daily_kpis_as_written(store.sources(env)))
 
 
 def daily_chat_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -432,7 +436,7 @@ def daily_kpis_streaming(
     env: str = PROD,
     warehouse: str | None = None,
     state_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The corrected daily mart kept current from chat and part streams."""
     return _stream_job(
@@ -446,7 +450,7 @@ def daily_chat_volume_streaming(
     env: str = PROD,
     warehouse: str | None = None,
     state_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running real-chat counts per creation day from the chat stream."""
     return _stream_job(
@@ -460,7 +464,7 @@ def first_response_sla_streaming(
     env: str = PROD,
     warehouse: str | None = None,
     state_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running first-response figures per creation day from chat and part streams."""
     return _stream_job(
@@ -474,7 +478,7 @@ def sla_breach_alerts_streaming(
     env: str = PROD,
     warehouse: str | None = None,
     state_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Real chats that missed a first reply within 60 s, kept current from the streams."""
     return _stream_job(

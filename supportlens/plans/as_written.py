@@ -282,9 +282,8 @@ def flag_first_last_part_per_chat(chats: DataFrame, parts: DataFrame) -> DataFra
 
     Each chat's first and last part ids come from ``min``/``max`` over an
     ordering struct -- aggregates that Spark pre-aggregates per input split --
-    and are joined back to the messages.  No window sorts a conversation's
-    messages, so a conversation with a large share of all messages is never
-    gathered in one task; the join back is split by adaptive skew handling.
+    and are joined back to the messages by message id, which spreads evenly
+    however many messages one conversation has.
     NULL timestamps sort after all others in both directions.
     """
     matched = _matched_parts(chats, parts).select(
@@ -295,11 +294,13 @@ def flag_first_last_part_per_chat(chats: DataFrame, parts: DataFrame) -> DataFra
         F.min(F.struct(ts.isNull().alias("n"), ts.alias("t"), pid.alias("p"))).getField("p").alias("_first_id"),
         F.max(F.struct(ts.isNotNull().alias("n"), ts.alias("t"), pid.alias("p"))).getField("p").alias("_last_id"),
     )
-    flagged = matched.join(ends, "conversation_id", "inner")
+    firsts = ends.select(F.col("_first_id").alias("conversation_part_id"), F.lit(True).alias("_first"))
+    lasts = ends.select(F.col("_last_id").alias("conversation_part_id"), F.lit(True).alias("_last"))
+    flagged = matched.join(firsts, "conversation_part_id", "left").join(lasts, "conversation_part_id", "left")
     return flagged.select(
         "conversation_id",
         "conversation_part_id",
         "part_created_at_utc",
-        (pid == F.col("_first_id")).alias("is_first_part"),
-        (pid == F.col("_last_id")).alias("is_last_part"),
+        F.coalesce("_first", F.lit(False)).alias("is_first_part"),
+        F.coalesce("_last", F.lit(False)).alias("is_last_part"),
     )

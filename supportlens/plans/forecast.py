@@ -7,10 +7,10 @@ group a Poisson regression with a log link fits
 
     log E[chats on day t] = a + b * years since start + weekday effect
 
-(growth compounds, and the week has a strong cycle), trained on the last
-``training_days`` days up to the cutoff.  Every calendar day after the cutoff
+(growth compounds, and the week has a strong cycle), trained on every day of
+the calendar up to the cutoff.  Every calendar day after the cutoff
 is forecast with a 95% interval from the Poisson spread around the fitted
-mean.  The cutoff defaults to the last day with any chat, so "future" means
+mean.  The cutoff defaults to the last calendar day with any chat, so "future" means
 calendar days the data has not reached yet; an earlier cutoff backtests the
 model on days that did happen.
 """
@@ -30,7 +30,6 @@ from supportlens.plans.kpis import real_chat_facts
 from supportlens.sources.tables import Sources
 
 HOURS_GROUPS = ("inside", "outside")
-TRAINING_DAYS = 728  # two years of history: two full yearly cycles of growth
 _Z95 = 1.959964
 
 
@@ -59,7 +58,6 @@ def _features(rows: DataFrame, origin: datetime.date) -> DataFrame:
 def forecast_daily_volume(
     sources: Sources,
     cutoff: datetime.date | None = None,
-    training_days: int = TRAINING_DAYS,
 ) -> DataFrame:
     """Forecast per calendar day after ``cutoff`` and office-hours group.
 
@@ -67,12 +65,10 @@ def forecast_daily_volume(
     training_start, cutoff.
     """
     history = daily_volume_history(sources).cache()
-    if cutoff is None:
-        facts = real_chat_facts(sources, with_parts=False)
-        cutoff = facts.agg(F.max("created_day")).first()[0]
+    start, last = history.agg(F.min("date_day"), F.max(F.when(F.col("chat_count") > 0, F.col("date_day")))).first()
+    cutoff = cutoff or last
     if cutoff is None:
         return history.limit(0)  # no real chat at all: nothing to learn from
-    start = cutoff - datetime.timedelta(days=training_days - 1)
     encoder = OneHotEncoder(inputCols=["weekday"], outputCols=["weekday_vec"], dropLast=True)
     assembler = VectorAssembler(inputCols=["years", "weekday_vec"], outputCol="features")
     forecasts = []

@@ -4,7 +4,7 @@ Message-level checks reduce messages per conversation with aggregations
 (which Spark pre-aggregates inside each input split), so the integration
 conversation that holds a large share of all messages never lands in one
 task whole.  The one check that needs message order -- the longest silence
-in a chat -- orders messages within hour-long slices of a conversation and
+in a chat -- orders messages within one-minute slices of a conversation and
 then stitches the slices together, for the same reason.
 """
 
@@ -43,7 +43,8 @@ def chats_with_unknown_client(sources: Sources) -> DataFrame:
 def chats_without_parts(sources: Sources) -> DataFrame:
     """Chats with no message at all, which the original inner join loses."""
     chats = distinct_chats(sources.chats.select("conversation_id", "client_id", "created_at_utc"))
-    return chats.join(sources.chat_parts.select("conversation_id"), "conversation_id", "left_anti")
+    # One id per conversation first: an anti join cannot split a busy right side.
+    return chats.join(sources.chat_parts.select("conversation_id").distinct(), "conversation_id", "left_anti")
 
 
 def orphan_chat_parts(sources: Sources) -> DataFrame:
@@ -54,23 +55,17 @@ def orphan_chat_parts(sources: Sources) -> DataFrame:
     )
 
 
-def _matched_distinct_parts(sources: Sources, *columns: str) -> DataFrame:
-    """Distinct parts whose chat exists."""
-    parts = distinct_parts(sources.chat_parts.select("conversation_part_id", "conversation_id", *columns))
-    return parts.join(sources.chats.select("conversation_id"), "conversation_id", "left_semi")
-
-
 def multiple_first_reply_chats(sources: Sources) -> DataFrame:
     """Chats in which two or more messages carry the first-agent-reply flag."""
-    flagged = _matched_distinct_parts(sources, "created_at_utc", "is_first_agent_reply").filter(
-        F.col("is_first_agent_reply")
-    )
+    columns = ("conversation_part_id", "conversation_id", "created_at_utc")
+    flagged = distinct_parts(sources.chat_parts.filter("is_first_agent_reply").select(*columns))
     per_chat = flagged.groupBy("conversation_id").agg(
         F.count(F.lit(1)).alias("flagged_part_count"),
         F.min("created_at_utc").alias("earliest_flagged_at_utc"),
         F.max("created_at_utc").alias("latest_flagged_at_utc"),
     )
-    return per_chat.filter(F.col("flagged_part_count") >= 2)
+    repeated = per_chat.filter(F.col("flagged_part_count") >= 2)
+    return repeated.join(sources.chats.select("conversation_id"), "conversation_id", "left_semi")
 
 
 def negative_duration_chats(sources: Sources) -> DataFrame:
@@ -111,7 +106,8 @@ COUNTED_PART_TYPES = ("comment", "note", "assignment", "close")
 
 def chat_part_type_counts(sources: Sources) -> DataFrame:
     """Per chat, its distinct messages by normalised type; partless chats get zeros."""
-    parts = _matched_distinct_parts(sources, "part_type").withColumn("_type", normalise_label("part_type"))
+    parts = distinct_parts(sources.chat_parts.select("conversation_part_id", "conversation_id", "part_type"))
+    parts = parts.withColumn("_type", normalise_label("part_type"))
     counts = [F.count_if(F.col("_type") == t).alias(f"{t}_count") for t in COUNTED_PART_TYPES]
     per_chat = parts.groupBy("conversation_id").agg(F.count(F.lit(1)).alias("part_count"), *counts)
     per_chat = per_chat.withColumn(
@@ -127,63 +123,32 @@ def chat_part_type_counts(sources: Sources) -> DataFrame:
 
 
 # Width of the slices a conversation's messages are ordered in (seconds).
-GAP_SLICE_SECONDS = 3600
-# Messages one (conversation, time slice) may hold before it is cut into finer slices.
-GAP_SLICE_ROWS = 1_000_000
+GAP_SLICE_SECONDS = 60
 
 
-def longest_idle_gap_per_chat(
-    sources: Sources, slice_seconds: int = GAP_SLICE_SECONDS, slice_rows: int = GAP_SLICE_ROWS
-) -> DataFrame:
+def longest_idle_gap_per_chat(sources: Sources, slice_seconds: int = GAP_SLICE_SECONDS) -> DataFrame:
     """Per chat with two or more messages: the longest silence between consecutive ones.
 
     Messages are ordered inside (conversation, time slice) partitions; the
     gap across a slice border is the next non-empty slice's first message
     minus this slice's last one, found by ordering the per-slice summaries.
-    A conversation spanning years thus sorts its slices, never all its
-    messages in one task.  A slice holding more than ``slice_rows`` messages
-    (a burst in one conversation) is cut into ``ceil(count / slice_rows)``
-    equal time slices; the set of such slices has at most ``messages /
-    slice_rows`` rows, so it is broadcast to the messages without shuffling
-    them.  The counts come from one extra scan of the messages, aggregated
-    map-side per (conversation, slice).
+    Orphans leave last, on one row per conversation: matching messages with
+    chats earlier would deal them out by conversation alone, and the ordering
+    would then keep a busy conversation in one task.
     """
-    slice_us = slice_seconds * 1_000_000
-
-    def with_slice(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("_us", epoch_micro("created_at_utc"))
-        return rows.withColumn("_slice", F.floor(F.col("_us") / F.lit(slice_us)))
-
-    parts = with_slice(_matched_distinct_parts(sources, "created_at_utc"))
-    # Busy slices are found on the raw messages: copies and orphans can only
-    # raise a count, which cuts a slice finer and never changes the result.
-    hot = (
-        with_slice(sources.chat_parts.select("conversation_id", "created_at_utc"))
-        .groupBy("conversation_id", "_slice")
-        .agg(F.count(F.lit(1)).alias("_slice_n"))
-        .filter(F.col("_slice_n") > slice_rows)
-        .select("conversation_id", "_slice", F.ceil(F.col("_slice_n") / F.lit(slice_rows)).alias("_cuts"))
-    )
-    cut_width = F.greatest(F.floor(F.lit(slice_us) / F.col("_cuts")), F.lit(1))
-    parts = parts.join(F.broadcast(hot), ["conversation_id", "_slice"], "left").withColumn(
-        "_sub",
-        F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
-            F.floor((F.col("_us") - F.col("_slice") * F.lit(slice_us)) / cut_width)
-        ),
-    )
-    in_slice = Window.partitionBy("conversation_id", "_slice", "_sub").orderBy(
-        "created_at_utc", "conversation_part_id"
-    )
+    parts = distinct_parts(sources.chat_parts.select("conversation_part_id", "conversation_id", "created_at_utc"))
+    parts = parts.withColumn("_slice", F.floor(epoch_micro("created_at_utc") / F.lit(slice_seconds * 1_000_000)))
+    in_slice = Window.partitionBy("conversation_id", "_slice").orderBy("created_at_utc", "conversation_part_id")
     inner_gaps = parts.withColumn(
         "_gap", exact_seconds_between(F.lag("created_at_utc").over(in_slice), F.col("created_at_utc"))
     )
-    slices = inner_gaps.groupBy("conversation_id", "_slice", "_sub").agg(
+    slices = inner_gaps.groupBy("conversation_id", "_slice").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max("_gap").alias("_inner_max"),
         F.min("created_at_utc").alias("_first"),
         F.max("created_at_utc").alias("_last"),
     )
-    across = Window.partitionBy("conversation_id").orderBy("_slice", "_sub")
+    across = Window.partitionBy("conversation_id").orderBy("_slice")
     stitched = slices.withColumn(
         "_border_gap", exact_seconds_between(F.lag("_last").over(across), F.col("_first"))
     )
@@ -192,6 +157,7 @@ def longest_idle_gap_per_chat(
         F.greatest(F.max("_inner_max"), F.max("_border_gap")).alias("max_gap_seconds"),
         F.max("_last").alias("last_part_at_utc"),
     )
+    per_chat = per_chat.join(sources.chats.select("conversation_id"), "conversation_id", "left_semi")
     return per_chat.filter(F.col("part_count") >= 2).select(
         "conversation_id", F.col("part_count").cast("bigint"), "max_gap_seconds", "last_part_at_utc"
     )
@@ -253,9 +219,10 @@ def source_anomaly_report(sources: Sources) -> DataFrame:
     repeated_parts = raw_parts.agg(
         (F.count(F.lit(1)) - F.count_distinct("conversation_part_id")).alias("repeated_part_rows")
     )
-    part_checks = parts.join(
-        chats.select("conversation_id", F.col("created_at_utc").alias("_chat_created")), "conversation_id", "left"
-    ).agg(
+    # Copies of a chat are identical, so whole rows can be told apart.  The join then deals
+    # both sides anew instead of keeping the grouping by id, and can split a busy conversation.
+    created_at = raw_chats.select("conversation_id", F.col("created_at_utc").alias("_chat_created")).distinct()
+    part_checks = parts.join(created_at, "conversation_id", "left").agg(
         F.count_if(F.col("_chat_created").isNull()).alias("orphan_parts"),
         F.count_if(F.col("created_at_utc") < F.col("_chat_created")).alias("parts_before_chat"),
     )

@@ -20,14 +20,15 @@ run simply supersedes it, and replacing a table or a whole snapshot needs no
 delete: the previous version stays readable until the new one is committed.
 Old run folders are left for the storage's retention policy.
 
-The catalog mirrors the files for SQL users: databases ``<env>_src``,
-``<env>_staging`` and ``<env>_marts`` (the session catalog has a single
-namespace level, so environment and layer share one name).
+The catalog mirrors the files for SQL users: databases ``<env>_src_<id>``,
+``<env>_staging_<id>`` and ``<env>_marts_<id>`` (the session catalog has a single
+namespace level, so environment, layer and an id of the warehouse share one name).
 """
 
 from __future__ import annotations
 
 import datetime
+import hashlib
 import os
 import re
 import tempfile
@@ -190,8 +191,13 @@ class Warehouse:
     def mart(self, env: str, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.env_root(env)}/marts/{name}")
 
+    def _database_name(self, env: str, layer: str) -> str:
+        """Unique to this warehouse, so that two of them can share a catalog and an environment's name."""
+        own = hashlib.sha256(_bare(self.root).encode()).hexdigest()[:8]
+        return f"{check_environment(env)}_{layer}_{own}"
+
     def _database(self, env: str, layer: str) -> str:
-        name = f"{check_environment(env)}_{layer}"
+        name = self._database_name(env, layer)
         location = _sql_path(f"{self.env_root(env)}/catalog/{layer}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
         return name
@@ -294,7 +300,7 @@ class Warehouse:
 
     def staging_sources(self, env: str) -> Sources:
         """The sources of ``env`` as its staging views publish them."""
-        database = f"{check_environment(env)}_staging"
+        database = self._database_name(env, "staging")
         return Sources.from_catalog(self.spark, {n: f"{database}.{STAGING_VIEWS[n]}" for n in SOURCE_NAMES})
 
     def store_mart(self, env: str, name: str, rows: DataFrame) -> DataFrame:

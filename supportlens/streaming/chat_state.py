@@ -59,10 +59,9 @@ _CHAT_STATE_COLUMNS = (*FACT_CHAT_COLUMNS, "author_contact_id")
 class DayResult:
     """A result kept per day: its builder and the column that holds the day."""
 
-    def __init__(self, build: ResultBuilder, day_column: str, on_calendar: bool):
+    def __init__(self, build: ResultBuilder, day_column: str):
         self.build = build
         self.day_column = day_column
-        self.on_calendar = on_calendar
 
 
 class ChatState:
@@ -72,6 +71,8 @@ class ChatState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.results = dict(results)
+        # A batch without new chats writes no chat file, so the schema can't come from the files.
+        self._chat_schema: T.StructType | None = None
 
     # ------------------------------------------------------------ reading
 
@@ -96,7 +97,7 @@ class ChatState:
 
     def _committed(self, name: str, extra_run: str | None = None) -> DataFrame | None:
         """Rows of state table ``name`` from committed runs (and ``extra_run``)."""
-        rows = self._read(name)
+        rows = self._read(name, self._chat_schema if name == "chats" else None)
         if rows is None:
             return None
         runs = self.commits()
@@ -153,6 +154,7 @@ class ChatState:
                 }
             )
         )
+        self._chat_schema = T.StructType([*delivered.schema.fields, T.StructField("run_id", T.StringType())])
         known = self.chats()
         new_chats = delivered
         if known is not None:

@@ -83,10 +83,10 @@ def _alert_rows(facts: DataFrame, days: DataFrame, calendar: DataFrame) -> DataF
 
 
 RESULTS = {
-    "daily_kpis": DayResult(_mart_rows, "date_day", on_calendar=True),
-    "daily_chat_volume": DayResult(_volume_rows, "date_day", on_calendar=False),
-    "first_response_sla": DayResult(_sla_rows, "date_day", on_calendar=False),
-    "sla_breach_alerts": DayResult(_alert_rows, "created_day", on_calendar=False),
+    "daily_kpis": DayResult(_mart_rows, "date_day"),
+    "daily_chat_volume": DayResult(_volume_rows, "date_day"),
+    "first_response_sla": DayResult(_sla_rows, "date_day"),
+    "sla_breach_alerts": DayResult(_alert_rows, "created_day"),
 }
 
 # Columns each result is published with.

@@ -1,6 +1,5 @@
 """Longest silence per chat when conversations are cut into many small time
-slices, so that the slice borders and the extra cuts of busy slices carry the
-answer; it must equal the chat-by-chat DuckDB statement."""
+slices, so that the slice borders carry the answer; it must equal the chat-by-chat DuckDB statement."""
 
 from __future__ import annotations
 
@@ -15,12 +14,10 @@ from supportlens.sources.tables import Sources
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("slice_seconds, slice_rows", [(60, 2), (3600, 1), (1, 1_000_000)])
-def test_gaps_with_fine_and_cut_slices(spark, request, folder, slice_seconds, slice_rows):
+@pytest.mark.parametrize("slice_seconds", [1, 60, 86400])
+def test_gaps_with_narrow_and_wide_slices(spark, request, folder, slice_seconds):
     path = request.getfixturevalue(folder)
-    result = quality.longest_idle_gap_per_chat(
-        Sources.from_folder(spark, path), slice_seconds=slice_seconds, slice_rows=slice_rows
-    )
+    result = quality.longest_idle_gap_per_chat(Sources.from_folder(spark, path), slice_seconds=slice_seconds)
     assert_same_rows(result, path, reference_sql("longest_idle_gap_per_chat"))
 
 
