@@ -25,7 +25,7 @@ _MARK, _OTHER = "\x01", "\x02"
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",  # shorter runs are no card
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Looser candidates.
@@ -42,8 +42,8 @@ CONTEXT_CHARS = 30
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """(start, end, value, before) of each leftmost match; offsets count code points."""
+def _matches(text: Column, pattern: str, accepted: Callable[[Column], Column]) -> Column:
+    """(start, end, value, before) of each accepted leftmost match; offsets count code points."""
     parts = F.split(F.regexp_replace(text, f"({pattern})", f"{_MARK}$1{_MARK}"), _MARK, -1)
     start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("last"), F.array().cast(_SPANS).alias("found"))
 
@@ -52,7 +52,7 @@ def _matches(text: Column, pattern: str) -> Column:
         span = F.struct(s["at"].alias("start"), end.alias("end"), part.alias("value"), s["last"].alias("before"))
         return F.struct(
             end.alias("at"), (~s["inside"]).alias("inside"), F.right(part, F.lit(CONTEXT_CHARS)).alias("last"),
-            F.when(s["inside"], F.concat(s["found"], F.array(span))).otherwise(s["found"]).alias("found"),
+            F.when(s["inside"] & accepted(part), F.concat(s["found"], F.array(span))).otherwise(s["found"]).alias("found"),
         )
 
     return F.when(F.size(parts) > 1, F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(F.array().cast(_SPANS))
@@ -81,7 +81,7 @@ def _accepted(kind: str, value: Column) -> Column:
 
 
 def _accepting(kind: str) -> Callable[[Column], Column]:
-    return lambda s: _accepted(kind, s["value"])
+    return lambda value: _accepted(kind, value)
 
 
 def strict_spans(text: Column) -> dict[str, Column]:
@@ -89,7 +89,7 @@ def strict_spans(text: Column) -> dict[str, Column]:
     present = {"email": "@", "phone": "+"}
     found = {}
     for kind, pattern in PATTERNS.items():
-        spans = F.filter(_matches(text, pattern), _accepting(kind))
+        spans = _matches(text, pattern, _accepting(kind))
         found[kind] = F.when(F.instr(text, present[kind]) > 0, spans).otherwise(F.array().cast(_SPANS)) if kind in present else spans
     return found
 
@@ -153,7 +153,7 @@ def _candidates(text: Column) -> Column:
     none = F.array().cast("array<struct<kind:string,start:int,end:int,votes:array<int>>>")
     lists = []
     for kind, pattern in CANDIDATES.items():
-        spans = F.transform(_matches(text, pattern), _voting(kind))
+        spans = F.transform(_matches(text, pattern, _accepting(kind)), _voting(kind))
         lists.append(F.when(text.rlike(hint[kind]), spans).otherwise(none))
     return F.concat(*lists)
 
