@@ -109,11 +109,13 @@ def embedding_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "emb
     hashed = good.select("*", F.posexplode(sides("v") if n_bits else F.array_repeat(F.lit(0).cast("bigint"), 1)).alias("table", "side"))
     blocks = _blocks(hashed, "label", "length", "table", "side")
     first = blocks.groupBy("label", "length", "table", "side", "block").applyInArrow(_nearest, _EDGES)
-    graph, links = _best(first), -1
+    graph, links = _best(first), (-1, 0)
     vectors = good.select(F.col("id"), "v")
     while True:
         both = graph.union(graph.select("b", "a", "cosine"))
-        before, links = links, graph.where(F.col("cosine") >= SIMILARITY).agg(F.count("*"), F.sum("cosine")).first()
+        # In whole millionths, which add up the same in any order.
+        closeness = F.sum(F.round(F.col("cosine") * 1_000_000).cast("bigint"))
+        before, links = links, tuple(graph.where(F.col("cosine") >= SIMILARITY).agg(F.count("*"), closeness).first())
         if links == before or not links[0]:
             break
         around = both.select(F.col("a").alias("centre"), F.col("b").alias("id")).union(both.select(F.col("a").alias("centre"), F.col("a").alias("id")))
