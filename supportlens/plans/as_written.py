@@ -17,7 +17,9 @@ adaptive skew handling splits a hot conversation across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -105,28 +107,34 @@ def _matched_parts(chats: DataFrame, parts: DataFrame) -> DataFrame:
     return _parts_renamed(parts).join(chats.select("conversation_id"), "conversation_id", "left_semi")
 
 
+def _one_part_per_chat(chats: DataFrame, parts: DataFrame, end: Callable[[Column], Column]) -> DataFrame:
+    """The part at one end (``F.min``: first, ``F.max``: last) of each conversation in chats.
+
+    Parts are reduced to one row per conversation before they are shuffled, so a
+    busy conversation reaches the join with chats as a single row.
+    """
+    ts = F.col("part_created_at_utc")
+    nulls_last = ts.isNull() if end is F.min else ts.isNotNull()
+    ends = _parts_renamed(parts).groupBy("conversation_id").agg(
+        end(F.struct(nulls_last.alias("n"), ts, "conversation_part_id")).alias("end")
+    )
+    return ends.join(chats.select("conversation_id"), "conversation_id", "left_semi").select(
+        "end.conversation_part_id", "conversation_id", "end.part_created_at_utc"
+    )
+
+
 def flag_first_part_global(chats: DataFrame, parts: DataFrame) -> DataFrame:
     """The single earliest part of the whole chat-part join.
 
     Planned as a distributed top-1: every task keeps its own best row and only
     those candidates meet in the final merge -- no global sort.
     """
-    return (
-        _matched_parts(chats, parts)
-        .orderBy(*_first_part_order())
-        .limit(1)
-        .select("conversation_part_id", "conversation_id", "part_created_at_utc")
-    )
+    return _one_part_per_chat(chats, parts, F.min).orderBy(*_first_part_order()).limit(1)
 
 
 def flag_last_part_global(chats: DataFrame, parts: DataFrame) -> DataFrame:
     """The single latest part of the whole chat-part join (distributed top-1)."""
-    return (
-        _matched_parts(chats, parts)
-        .orderBy(*_last_part_order())
-        .limit(1)
-        .select("conversation_part_id", "conversation_id", "part_created_at_utc")
-    )
+    return _one_part_per_chat(chats, parts, F.max).orderBy(*_last_part_order()).limit(1)
 
 
 def _enriched_rows(pairs: DataFrame) -> DataFrame:
