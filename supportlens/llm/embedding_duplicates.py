@@ -2,10 +2,12 @@
 
 Vectors that random hyperplanes put into one block give first neighbours.  Then
 the neighbours of each vector, and those that have it as a neighbour, are
-compared with each other, until no round finds a new link.  The graph holds
+compared with each other, until no round finds a new neighbour.  The graph holds
 only neighbours close enough to lead to links.  A vector whose list of
-neighbours is full may have more: lists are enlarged to the whole component of
-links in the end, which is compared in full, in blocks.
+neighbours is full may have more: every comparison also yields a forest that
+joins all vectors it saw linked, so full lists part no group, and lists are
+enlarged to the whole component of links in the end, which is compared in full,
+in blocks.  Equal vectors take part as one.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ NEAR = 0.8
 #: Neighbours in a vector's list, sets of hyperplanes, and vectors compared at once.
 NEIGHBOURS, TABLES, BLOCK = 10, 6, 1000
 
-_EDGES = "a bigint, b bigint, cosine double"
+_EDGES = "a bigint, b bigint, cosine double, joins boolean"
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -34,8 +36,24 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return values / np.sqrt((values * values).sum(axis=1))[:, None]
 
 
+def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that join all vertices of each component of a graph, given as a matrix of flags."""
+    left, parents, children = linked.any(axis=1), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for root in np.flatnonzero(left).tolist():
+        waiting = [root] if left[root] else []
+        left[root] = False
+        while waiting:
+            at = waiting.pop()
+            new = np.flatnonzero(linked[at] & left)
+            left[new] = False
+            parents.append(np.full(len(new), at))
+            children.append(new)
+            waiting.extend(new.tolist())
+    return np.concatenate(parents), np.concatenate(children)
+
+
 def _nearest(table: pa.Table) -> pa.Table:
-    """Of the vectors in a block, each one's nearest others."""
+    """Of the vectors in a block, each one's nearest others, and (``joins``) a forest of their links."""
     ids, vectors = np.asarray(table["id"]), _matrix(table["v"])
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -1)
@@ -43,19 +61,22 @@ def _nearest(table: pa.Table) -> pa.Table:
     best = np.argpartition(-cosines, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(ids), 0), int)
     found = np.take_along_axis(cosines, best, axis=1)
     row, at = np.nonzero(found >= NEAR)
-    return pa.table({"a": ids[row], "b": ids[best[row, at]], "cosine": found[row, at]})
+    one, other = _forest(cosines >= SIMILARITY)
+    a, b = np.concatenate([row, one]), np.concatenate([best[row, at], other])
+    return pa.table({"a": ids[a], "b": ids[b], "cosine": cosines[a, b], "joins": np.arange(len(a)) >= len(row)})
 
 
 def _count_links(table: pa.Table) -> pa.Table:
-    """For the asking rows of each component, how many of the asked ones they link with."""
-    ids, group, asks, vectors = np.asarray(table["id"]), np.asarray(table["component"]), np.asarray(table["asks"]), _matrix(table["v"])
+    """For the asking rows of each component, how many vectors the asked ones they link with stand for."""
+    ids, group, asks, copies = (np.asarray(table[c]) for c in ("id", "component", "asks", "copies"))
+    vectors = _matrix(table["v"])
     order = np.argsort(group, kind="stable")
     out_ids, out_links = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
         mine, theirs = rows[asks[rows]], rows[~asks[rows]]
         links = (vectors[mine] @ vectors[theirs].T >= SIMILARITY) & (ids[mine][:, None] != ids[theirs])
         out_ids.append(ids[mine])
-        out_links.append(links.sum(axis=1))
+        out_links.append(links @ copies[theirs])
     return pa.table({"id": np.concatenate(out_ids), "links": np.concatenate(out_links).astype(np.int64)})
 
 
@@ -92,7 +113,13 @@ def embedding_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "emb
     all_rows = rows.select(F.col(id).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v"), F.col(label).alias("label"))
     good = all_rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & usable_vector(F.col("v")))
     good = good.groupBy("id").agg(F.min(F.struct("label", "v")).alias("m")).select("id", "m.*", F.size("m.v").alias("length"))
-    good = stored(good, "vectors")
+    # Two hashes that start apart tell different vectors apart.
+    marked = good.withColumns({f"h{k}": F.xxhash64(F.lit(k), "v") for k in range(2)})
+    good, same = stored(marked, "vectors"), ["label", "length", "h0", "h1"]
+    twins = stored(good.groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("copies")), "twins")
+    stands_for = stored(good.select("id", *same).join(twins, same).select("id", "first", "copies"), "members")
+    own = stands_for.where("id = first").select("id", "copies")
+    good = stored(good.drop("h0", "h1").join(own, "id"), "vectors")
     largest = good.groupBy("label", "length").count().agg(F.max("count")).first()[0] or 0
     n_bits = max(0, int(largest / BLOCK)).bit_length()
 
@@ -108,21 +135,22 @@ def embedding_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "emb
 
     hashed = good.select("*", F.posexplode(sides("v") if n_bits else F.array_repeat(F.lit(0).cast("bigint"), 1)).alias("table", "side"))
     blocks = _blocks(hashed, "label", "length", "table", "side")
-    first = blocks.groupBy("label", "length", "table", "side", "block").applyInArrow(_nearest, _EDGES)
-    graph, links = _best(first), (-1, 0)
-    vectors = good.select(F.col("id"), "v")
+    found = stored(blocks.groupBy("label", "length", "table", "side", "block").applyInArrow(_nearest, _EDGES), "near")
+    graph, joins, size = _best(found.where("not joins")), found.where("joins").select("a", "b"), (-1, 0)
+    vectors = good.select("id", "v", "copies")
     while True:
         both = graph.union(graph.select("b", "a", "cosine"))
-        # In whole millionths, which add up the same in any order.
-        closeness = F.sum(F.round(F.col("cosine") * 1_000_000).cast("bigint"))
-        before, links = links, tuple(graph.where(F.col("cosine") >= SIMILARITY).agg(F.count("*"), closeness).first())
-        if links == before or not links[0]:
+        # Lists only lose neighbours to closer ones, so neither count ever falls.
+        before, size = size, tuple(graph.agg(F.count("*"), F.count_if(F.col("cosine") >= SIMILARITY)).first())
+        if size == before or not size[0]:
             break
         around = both.select(F.col("a").alias("centre"), F.col("b").alias("id")).union(both.select(F.col("a").alias("centre"), F.col("a").alias("id")))
-        members = _blocks(around.distinct(), "centre").join(vectors, "id")
-        graph = _best(both.union(members.groupBy("centre", "block").applyInArrow(_nearest, _EDGES)))
+        members = _blocks(around.distinct(), "centre").join(vectors.select("id", "v"), "id")
+        found = stored(members.groupBy("centre", "block").applyInArrow(_nearest, _EDGES), "near")
+        graph = _best(both.union(found.where("not joins").drop("joins")))
+        joins = joins.union(found.where("joins").select("a", "b"))
 
-    groups = components(graph.where(F.col("cosine") >= SIMILARITY).select("a", "b"))
+    groups = components(graph.where(F.col("cosine") >= SIMILARITY).select("a", "b").union(joins))
     placed = stored(groups.join(vectors, "id"), "placed")
     # Small components share a block; a large one is dealt into blocks, each of which asks each.
     sizes = placed.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
@@ -130,11 +158,15 @@ def embedding_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "emb
     packs = max(1, placed.count() // BLOCK)
     dealt = dealt.withColumn("pack", F.when(F.col("parts") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(packs))))
     dealt = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    asking = dealt.select("pack", "parts", F.col("own").alias("i"), F.col("other").alias("j"), "id", "component", "v", F.lit(True).alias("asks"))
-    asked = dealt.select("pack", "parts", F.col("other").alias("i"), F.col("own").alias("j"), "id", "component", "v", F.lit(False).alias("asks"))
+    asking = dealt.select("pack", "parts", F.col("own").alias("i"), F.col("other").alias("j"), "id", "component", "copies", "v", F.lit(True).alias("asks"))
+    asked = dealt.select("pack", "parts", F.col("other").alias("i"), F.col("own").alias("j"), "id", "component", "copies", "v", F.lit(False).alias("asks"))
     counted = asking.union(asked).withColumn("length", F.size("v")).groupBy(F.col("parts") > 1, "length", "pack", "i", "j")
     counted = counted.applyInArrow(_count_links, "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("links"))
-    found = stored(counted.join(groups, "id"), "found")
+    found = stored(counted.join(groups, "id").withColumnRenamed("id", "first"), "found")
+    # A vector also links with its copies.
+    found = stands_for.join(found, "first", "left").select(
+        "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "first").alias("component")
+    )
     component = F.coalesce("component", "id")
     return all_rows.select("id").join(found, "id", "left").select(
         F.col("id").alias(id), F.coalesce("links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"),
