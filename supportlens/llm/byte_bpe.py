@@ -68,10 +68,10 @@ class ByteBpe:
     def merge(self, piece: str) -> tuple[int, ...]:
         """Ids of one piece."""
         of_byte, rank_of, merged = self.of_byte, self.rank_of, self.merged
-        ids = [of_byte[b] for b in piece.encode()]
+        ids = list(map(of_byte.__getitem__, piece.encode()))
         n = len(ids)
         # An entry of the queue is rank * n + position: by rank, then from the left.
-        queue = [rank * n + i for i, pair in enumerate(zip(ids, ids[1:])) if (rank := rank_of(pair)) is not None]
+        queue = [rank * n + i for i, rank in enumerate(map(rank_of, zip(ids, ids[1:]))) if rank is not None]
         if not queue:
             return tuple(ids)
         heapify(queue)
@@ -121,7 +121,6 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 
-    @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe, values, ends = tokenizer(definition), array("i"), array("i", [0])
         for t in texts:
@@ -129,7 +128,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
             ends.append(len(values))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
 
-    return docs.withColumn(ids, encode(F.coalesce(F.col(text), F.lit(""))))
+    # Spark repeats a deterministic function in each expression that uses its result.
+    once = F.arrow_udf(encode, "array<int>").asNondeterministic()
+    return docs.withColumn(ids, once(F.coalesce(F.col(text), F.lit(""))))
 
 
 def decode_ids(ids: Column, tokenizer_file: str) -> Column:
@@ -140,6 +141,6 @@ def decode_ids(ids: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         bpe = tokenizer(definition)
-        return pa.array([bpe.decode(x.values.to_pylist()) for x in lists], pa.string())
+        return pa.array([bpe.decode(x.values.to_numpy(zero_copy_only=False).tolist()) for x in lists], pa.string())
 
     return decode(ids)
