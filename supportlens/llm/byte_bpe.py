@@ -11,7 +11,7 @@ import json
 from array import array
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: How this family of tokenizers cuts a text into the pieces that merges never cross.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECES = r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Pieces whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 400_000
@@ -34,14 +34,14 @@ def byte_letters() -> dict[str, int]:
 
 
 class _Known(dict):
-    """Ids of the pieces met so far; a new piece is merged when it is first asked for."""
+    """Ids of the pieces met so far, four bytes each; a new piece is merged when it is first asked for."""
 
     def __init__(self, merge: Callable[[str], tuple[int, ...]]):
         super().__init__()
         self.merge = merge
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self[piece] = self.merge(piece)
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = array("i", self.merge(piece)).tobytes()
         return ids
 
 
@@ -95,12 +95,16 @@ class ByteBpe:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; the strings of special tokens in it become those tokens."""
+        return array("i", self.packed(text)).tolist()
+
+    def packed(self, text: str) -> bytes:
+        """The same ids, four bytes each."""
         if self.cut_special and any(s in text for s in self.special):
             parts = self.cut_special.split(text)
-            return list(chain.from_iterable([self.special[p]] if k % 2 else self.encode(p) for k, p in enumerate(parts)))
+            return b"".join(array("i", [self.special[p]]).tobytes() if k % 2 else self.packed(p) for k, p in enumerate(parts))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        return list(chain.from_iterable(map(self.known.__getitem__, self.cut.findall(text))))
+        return b"".join(map(self.known.__getitem__, self.cut.findall(text)))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
@@ -122,11 +126,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
         definition = f.read()
 
     def encode(texts: pa.Array) -> pa.Array:
-        bpe, values, ends = tokenizer(definition), array("i"), array("i", [0])
-        for t in texts:
-            values.extend(bpe.encode(t.as_py()))
-            ends.append(len(values))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+        bpe = tokenizer(definition)
+        packed = [bpe.packed(t.as_py()) for t in texts]
+        ends = pa.array(accumulate((len(p) // 4 for p in packed), initial=0), pa.int32())
+        values = b"".join(packed)
+        return pa.ListArray.from_arrays(ends, pa.Array.from_buffers(pa.int32(), len(values) // 4, [None, pa.py_buffer(values)]))
 
     # Spark repeats a deterministic function in each expression that uses its result.
     once = F.arrow_udf(encode, "array<int>").asNondeterministic()
