@@ -46,6 +46,15 @@ def test_embeddings_against_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _, _ in odd)
 
 
+def test_tight_groups_that_fill_all_neighbour_lists_stay_linked(spark):
+    """Each vector's nearest neighbours are all in its own tight group; links also lead to the next group."""
+    turns = [(15 * g + k, g * 0.3 + k * 1e-4) for g in range(5) for k in range(15)]
+    frame = spark.createDataFrame([(i, [float(np.cos(t)), float(np.sin(t))], 0) for i, t in turns], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in embedding_duplicates.embedding_duplicates(frame).collect()}
+    assert {r.component_id for r in got.values()} == {0}
+    assert all(got[i].n_links == sum(i != j and np.cos(t - u) >= 0.93 for j, u in turns) for i, t in turns)
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = random.Random(5)
     texts = {}
