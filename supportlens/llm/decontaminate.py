@@ -19,6 +19,15 @@ LEAST_EQUAL, LEAST_SHARE = 13, 0.6
 MOST_BROADCAST_SEEDS = 500_000
 
 
+def _folded(letter: str) -> str:
+    """The letter that stands for all cases of one, as far as that is a single letter."""
+    return letter.casefold() if len(letter.casefold()) == 1 else letter.lower()
+
+
+#: Letters of all scripts that have another case, and what they are compared as.
+_CASED = [c for c in map(chr, range(0x20000)) if _folded(c) != c and len(_folded(c)) == 1]
+
+
 def _seeds(texts: DataFrame) -> DataFrame:
     """The row's other columns with (at, mask, seed) for each seed of ``words``: the
     word where it begins, the mask, and a hash of the words that the mask keeps."""
@@ -34,8 +43,10 @@ def kept(mask: int) -> list[int]:
 
 
 def _words(text: Column) -> Column:
-    """Runs of letters and digits as written; a word in other case is like a replaced one."""
-    return F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+")
+    """Runs of letters and digits in one case."""
+    folded = F.translate(F.coalesce(text, F.lit("")), "".join(_CASED), "".join(map(_folded, _CASED)))
+    # Capitals write this letter as two.
+    return F.split(F.replace(folded, F.lit("ß"), F.lit("ss")), r"[^\p{L}\p{N}]+")
 
 
 def find_contamination(

@@ -99,6 +99,15 @@ def test_contamination(planted):
     assert [(r.doc_id, r.item_id, r.first_word) for r in found] == [(3, 7, 30)]
 
 
+def test_contamination_in_other_case(spark):
+    rng = random.Random(10)
+    item = " ".join([*prose(rng, 20), "größe", "λόγος", *prose(rng, 20)])
+    docs = [(k, " ".join([*prose(rng, 60), text, *prose(rng, 60)])) for k, text in enumerate([item, item.upper(), item.title(), "other"])]
+    tests = spark.createDataFrame([(7, item), (8, item.upper())], "item_id long, text string")
+    found = decontaminate.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), tests).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.equal_words) for r in found} == {(d, i, 60, 42) for d in range(3) for i in (7, 8)}
+
+
 def test_repeated_passages(planted):
     found = {r.doc_id: r for r in repeated_passages.repeated_passages(planted[0]).collect()}
     assert set(found) == {1, 2}
