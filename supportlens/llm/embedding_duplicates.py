@@ -1,6 +1,7 @@
 """Near-duplicate vectors by refining a neighbour graph (NN-descent).
 
-Vectors that random hyperplanes put into one block give first neighbours.  Then
+Vectors that random hyperplanes leave together give first neighbours; there are
+enough sets of hyperplanes for nearly every link to be seen already here.  Then
 the neighbours of each vector, and those that have it as a neighbour, are
 compared with each other, until no round finds a new neighbour.  The graph holds
 only neighbours close enough to lead to links.  A vector whose list of
@@ -23,8 +24,10 @@ from supportlens.llm.shared import components, stored
 SIMILARITY = 0.93
 #: Neighbours in the graph have at least this one.
 NEAR = 0.8
-#: Neighbours in a vector's list, sets of hyperplanes, and vectors compared at once.
-NEIGHBOURS, TABLES, BLOCK = 10, 6, 1000
+#: Neighbours in a vector's list, and vectors compared at once.
+NEIGHBOURS, BLOCK = 10, 1000
+#: Share of the pairs with a cosine of SIMILARITY that no set of hyperplanes may put into one block.
+MISSED = 0.001
 
 _EDGES = "a bigint, b bigint, cosine double, joins boolean"
 
@@ -81,10 +84,35 @@ def _count_links(table: pa.Table) -> pa.Table:
 
 
 def _blocks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows of one key into blocks of about BLOCK rows, in column ``block``."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    dealt = rows.join(stored(sizes, "sizes"), [*keys])
-    return dealt.withColumn("block", F.pmod(F.xxhash64("id", *keys), "parts")).drop("parts")
+    """Put rows of one key into blocks of about BLOCK rows, in column ``block``, so that any two meet in one."""
+    n = F.count("*")
+    sizes = rows.groupBy(*keys).agg(F.when(n <= BLOCK, 1).otherwise(F.ceil(2 * n / BLOCK)).cast("bigint").alias("parts"))
+    dealt = rows.join(stored(sizes, "sizes"), [*keys]).withColumn("own", F.pmod(F.xxhash64("id", *keys), "parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), lambda k: (k != F.col("own")) | (F.col("parts") == 1))
+    met = dealt.withColumn("other", F.explode(others))
+    return met.withColumn("block", F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).drop("parts", "own", "other")
+
+
+def _same_side(cosine: float) -> float:
+    """How likely two vectors are on one side of a random hyperplane."""
+    return 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
+
+
+def tables_for(planes: int) -> int:
+    """How many sets of so many hyperplanes keep the missed pairs under MISSED."""
+    return int(np.ceil(np.log(MISSED) / np.log1p(-(_same_side(SIMILARITY) ** planes)))) if planes else 1
+
+
+def _planes(good: DataFrame) -> int:
+    """Hyperplanes a set with which the largest group of comparable vectors takes the least work."""
+    largest = good.groupBy("label", "length").count().orderBy(F.desc("count")).first()
+    if largest is None or largest["count"] <= BLOCK:
+        return 0
+    some = good.where((F.col("label") == F.lit(largest["label"])) & (F.col("length") == largest["length"])).select("v").limit(BLOCK)
+    vectors = _matrix(some.toArrow()["v"])
+    # Vectors that share a direction are parted less often.
+    usual = _same_side(((vectors.sum(axis=0) ** 2).sum() / len(vectors) - 1) / (len(vectors) - 1))
+    return min(range(63), key=lambda k: tables_for(k) * max(1, 2 * largest["count"] / BLOCK * usual**k))
 
 
 def _best(edges: DataFrame) -> DataFrame:
@@ -120,8 +148,8 @@ def embedding_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "emb
     stands_for = stored(good.select("id", *same).join(twins, same).select("id", "first", "copies"), "members")
     own = stands_for.where("id = first").select("id", "copies")
     good = stored(good.drop("h0", "h1").join(own, "id"), "vectors")
-    largest = good.groupBy("label", "length").count().agg(F.max("count")).first()[0] or 0
-    n_bits = max(0, int(largest / BLOCK)).bit_length()
+    n_bits = _planes(good)
+    n_tables, drawn = tables_for(n_bits), {}
 
     @F.arrow_udf("array<bigint>")
     def sides(vectors: pa.Array) -> pa.Array:
@@ -129,8 +157,9 @@ def embedding_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "emb
         out = []
         for v in vectors:
             x = np.asarray(v.values)
-            planes = np.random.default_rng(len(x)).standard_normal((TABLES * n_bits, len(x)))
-            out.append(((planes @ x > 0).reshape(TABLES, n_bits) @ (1 << np.arange(n_bits))).astype(np.int64))
+            if len(x) not in drawn:
+                drawn[len(x)] = np.random.default_rng(len(x)).standard_normal((n_tables * n_bits, len(x)))
+            out.append(((drawn[len(x)] @ x > 0).reshape(n_tables, n_bits) @ (1 << np.arange(n_bits))).astype(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
 
     hashed = good.select("*", F.posexplode(sides("v") if n_bits else F.array_repeat(F.lit(0).cast("bigint"), 1)).alias("table", "side"))

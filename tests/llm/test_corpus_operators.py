@@ -55,6 +55,23 @@ def test_tight_groups_that_fill_all_neighbour_lists_stay_linked(spark):
     assert all(got[i].n_links == sum(i != j and np.cos(t - u) >= 0.93 for j, u in turns) for i, t in turns)
 
 
+def test_lone_pairs_among_many_vectors_of_one_label(spark):
+    """All vectors lean to one side, and each has a single close one."""
+    rng = np.random.default_rng(4)
+    lean, own = np.full(32, 0.8), rng.standard_normal((6000, 32))
+    first = lean + own
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    apart = rng.standard_normal(first.shape)
+    apart -= (apart * first).sum(axis=1)[:, None] * first
+    second = 0.94 * first + np.sqrt(1 - 0.94**2) * apart / np.linalg.norm(apart, axis=1)[:, None]
+    vectors = np.stack([first, second], axis=1).reshape(-1, 32)
+    frame = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    result = embedding_duplicates.embedding_duplicates(frame).cache()
+    group = {r.vec_id: r.component_id for r in result.collect()}
+    assert sum(group[k] == group[k + 1] for k in range(0, len(vectors), 2)) >= 0.995 * len(first)
+    assert embedding_duplicates.audit_recall(frame, result, every=200) >= 0.98
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = random.Random(5)
     texts = {}
