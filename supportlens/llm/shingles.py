@@ -73,11 +73,9 @@ def pieces(batch: pa.RecordBatch, text: int, most_bytes: int = 1 << 17) -> Itera
         yield batch.slice(start)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and where each text's words start."""
+def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte of every word, the byte after it, and where each text's words start."""
     n = len(data)
-    if not n:
-        return np.zeros(0, _U), np.zeros(len(starts), np.int64)
     is_word = ~SPACE[data]
     first, last = is_word.copy(), is_word.copy()
     first[1:] &= ~is_word[:-1]
@@ -86,7 +84,15 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     first[edges] = is_word[edges]
     last[edges - 1] = is_word[edges - 1]
     begin, end = np.flatnonzero(first), np.flatnonzero(last)
-    return span_hashes(_LOWER[data], begin, end + 1), np.searchsorted(begin, starts)
+    return begin, end + 1, np.searchsorted(begin, starts)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and where each text's words start."""
+    if not len(data):
+        return np.zeros(0, _U), np.zeros(len(starts), np.int64)
+    begin, end, own = word_spans(data, starts)
+    return span_hashes(_LOWER[data], begin, end), own
 
 
 def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:

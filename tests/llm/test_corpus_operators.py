@@ -131,6 +131,20 @@ def test_repeated_passages(planted):
     assert not found[1].removable and found[2].removable[0].first_id == 1
 
 
+def test_passages_count_from_fifty_words_wherever_they_stand(spark):
+    rng, rows, want = random.Random(11), [], {}
+    for k in range(300):
+        n = 49 + k % 4
+        passage = " ".join(["same"] * n if k == 1 else prose(rng, n))
+        for copy in (2 * k, 2 * k + 1):
+            before = " ".join([*prose(rng, rng.randint(0, 60)), f"before{copy} "])
+            rows.append((copy, f"{before}{passage} after{copy} {' '.join(prose(rng, 30))}"))
+            if n >= 50:
+                want[copy] = [(len(before), len(before) + len(passage), 2 * k)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [tuple(p) for p in r.passages] for r in found} == want
+
+
 def test_word_model_prefers_order(spark):
     ordered = " ".join(["one two three four five six"] * 400)
     words = ordered.split()
