@@ -1,7 +1,8 @@
 """Entry points: every job as a function of a Spark session and a source folder.
 
 ``source_dir`` holds one Parquet table per source (``chats.parquet``,
-``chat_parts.parquet``, ``accounts.parquet``, ``calendar_days.parquet``).
+``chat_parts.parquet``, ``accounts.parquet``, ``calendar_days.parquet``; for some reports also
+``opening_hours.parquet`` and ``survey_answers.parquet``).
 Jobs that write (marts, snapshots, views) put their output in the warehouse
 folder of :mod:`supportlens.sources.store` -- ``supportlens.warehouse.dir`` or,
 without it, a folder inside the cluster's shared ``spark.checkpoint.dir``.
@@ -20,7 +21,19 @@ from supportlens.operators.accounts import (
     join_clients as _join_clients,
 )
 from supportlens.operators.dedupe import distinct_chats
-from supportlens.plans import as_written, comparison, forecast, kpis, quality, ratings, reports
+from supportlens.plans import (
+    agents,
+    as_written,
+    comparison,
+    forecast,
+    kpis,
+    patterns,
+    quality,
+    ratings,
+    reports,
+    service_hours,
+    surveys,
+)
 from supportlens.sources.store import PROD, ProductionRefused, Warehouse
 from supportlens.sources.tables import Sources
 from supportlens.streaming import kpi_streams
@@ -336,6 +349,34 @@ def status_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.status_label_counts(_sources(spark, source_dir))
 
 
+def opening_hours_kpis_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service_hours.opening_hours_kpis_monthly(_sources(spark, source_dir))
+
+
+def survey_score_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return surveys.survey_score_drivers(_sources(spark, source_dir))
+
+
+def agent_handovers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return agents.agent_handovers(_sources(spark, source_dir))
+
+
+def agent_peak_open_chats_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return agents.agent_peak_open_chats_daily(_sources(spark, source_dir))
+
+
+def client_reachability_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patterns.client_reachability_streaks(_sources(spark, source_dir))
+
+
+def daily_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patterns.daily_volume_anomalies(_sources(spark, source_dir))
+
+
+def first_close_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patterns.first_close_survival(_sources(spark, source_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 

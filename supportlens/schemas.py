@@ -1,4 +1,4 @@
-"""Required columns and types of the four sources.
+"""Required columns and types of the sources.
 
 The platform export carries more columns than the jobs use, so a source is
 accepted when it has at least the required columns at readable types; any
@@ -13,8 +13,12 @@ CHATS = "chats"
 CHAT_PARTS = "chat_parts"
 ACCOUNTS = "accounts"
 CALENDAR_DAYS = "calendar_days"
+OPENING_HOURS = "opening_hours"
+SURVEY_ANSWERS = "survey_answers"
 
 SOURCE_NAMES = (CHATS, CHAT_PARTS, ACCOUNTS, CALENDAR_DAYS)
+# Tables only some reports need; snapshots and staging views leave them out.
+REPORT_SOURCE_NAMES = (OPENING_HOURS, SURVEY_ANSWERS)
 
 # Columns every job may rely on, per source, in the order they are reported.
 REQUIRED_COLUMNS: dict[str, dict[str, T.DataType]] = {
@@ -46,6 +50,19 @@ REQUIRED_COLUMNS: dict[str, dict[str, T.DataType]] = {
     CALENDAR_DAYS: {
         "date_day": T.DateType(),
     },
+    OPENING_HOURS: {
+        "client_id": T.LongType(),
+        "time_zone": T.StringType(),
+        "day_of_week": T.IntegerType(),
+        "opens_minute": T.IntegerType(),
+        "closes_minute": T.IntegerType(),
+    },
+    SURVEY_ANSWERS: {
+        "survey_id": T.LongType(),
+        "conversation_id": T.LongType(),
+        "answered_at_utc": T.TimestampNTZType(),
+        "score": T.IntegerType(),
+    },
 }
 
 # Optional columns some reports read; validated only when a job asks for them.

@@ -1,4 +1,4 @@
-"""Reading the four sources with their required columns checked.
+"""Reading the sources with their required columns checked.
 
 A source is read as it is stored: no row is filtered, trimmed, recased or
 deduplicated here.  The only change is a lossless widening cast (say ``int``
@@ -19,9 +19,12 @@ from supportlens.schemas import (
     CALENDAR_DAYS,
     CHAT_PARTS,
     CHATS,
+    OPENING_HOURS,
     OPTIONAL_COLUMNS,
+    REPORT_SOURCE_NAMES,
     REQUIRED_COLUMNS,
     SOURCE_NAMES,
+    SURVEY_ANSWERS,
     SchemaError,
     readable_as,
 )
@@ -83,7 +86,7 @@ def table_path(root: str, name: str) -> str:
 
 
 class Sources:
-    """The four sources of one environment, each read and checked on first use.
+    """The sources of one environment, each read and checked on first use.
 
     ``paths`` maps a source name to its Parquet location, or, with
     ``catalog=True``, to the catalog table or view that publishes it.  Jobs
@@ -101,7 +104,7 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Sources":
         """Sources stored as ``<root>/<name>.parquet``."""
-        return cls(spark, {n: table_path(root, n) for n in SOURCE_NAMES})
+        return cls(spark, {n: table_path(root, n) for n in (*SOURCE_NAMES, *REPORT_SOURCE_NAMES)})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str]) -> "Sources":
@@ -128,3 +131,11 @@ class Sources:
     @cached_property
     def calendar_days(self) -> DataFrame:
         return self.read(CALENDAR_DAYS)
+
+    @cached_property
+    def opening_hours(self) -> DataFrame:
+        return self.read(OPENING_HOURS)
+
+    @cached_property
+    def survey_answers(self) -> DataFrame:
+        return self.read(SURVEY_ANSWERS)

@@ -9,13 +9,17 @@ import os
 import duckdb
 
 TABLES = ("chats", "chat_parts", "accounts", "calendar_days")
+# Read by some statements only; hand-made table sets may lack them.
+REPORT_TABLES = ("opening_hours", "survey_answers")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in (*TABLES, *REPORT_TABLES):
         path = os.path.join(folder, f"{name}.parquet")
+        if name in REPORT_TABLES and not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
