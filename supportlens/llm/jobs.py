@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlens.llm import (
-    byte_bpe, decontaminate, embedding_duplicates, near_duplicates, personal_data, repeated_passages, secret_scan, toxicity, url_filter, word_model,
+    byte_bpe, decontaminate, embedding_duplicates, near_duplicates, personal_data, repeated_passages, secret_scan, source_mix, token_alignment, toxicity, url_filter, word_model,
 )
-from supportlens.llm.shared import new_folder
+from supportlens.llm.shared import new_folder, stored
 
 #: Which sites and sections the crawl takes.
 SITE_RULES = (
@@ -35,8 +35,8 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _listed(spans: Column) -> Column:
@@ -125,3 +125,25 @@ def embedding_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame
 def document_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of documents that other documents have too."""
     return repeated_passages.repeated_passages(table(spark, source_dir, "documents"))
+
+
+def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources to target weights takes."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", "source")
+    placed = source_mix.placed_documents(docs)
+    taken = source_mix.mix_sources(placed).groupBy("source_no", "start").agg(F.sum("words").alias("taken"))
+    # Documents without words start where the next one does.
+    with_words = placed.filter("size > 0").join(taken, ["source_no", "start"], "left")
+    rows = with_words.unionByName(placed.filter("size = 0").withColumn("taken", F.lit(0).cast("bigint")))
+    return rows.select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def document_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual their pairs are."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_documents(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "token-links")
+    rated = token_alignment.rate_links(aligned, token_alignment.pair_counts(aligned))
+    sums = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return aligned.join(rated, "row", "left").select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", *sums, "groups_sha256")
