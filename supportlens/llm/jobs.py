@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlens.llm import (
-    byte_bpe, decontaminate, embedding_duplicates, near_duplicates, personal_data, repeated_passages, secret_scan, source_mix, token_alignment, toxicity, url_filter, word_model,
+    byte_bpe, conversation_trie, decontaminate, embedding_duplicates, near_duplicates, personal_data, repeated_passages, secret_scan, source_mix, token_alignment, toxicity, url_filter, word_model,
 )
 from supportlens.llm.shared import new_folder, stored
 
@@ -147,3 +147,11 @@ def document_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     rated = token_alignment.rate_links(aligned, token_alignment.pair_counts(aligned))
     sums = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
     return aligned.join(rated, "row", "left").select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", *sums, "groups_sha256")
+
+
+def shared_conversation_starts(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every beginning that conversations share, what reading it once saves, and a digest of those that end there."""
+    trie = conversation_trie.conversation_trie(turns, conversations)
+    digests = conversation_trie.member_digests(trie.ends)
+    ends = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.nodes.join(digests, ["conv_id", "depth"], "left").select(*trie.nodes.columns, ends)
