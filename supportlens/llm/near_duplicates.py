@@ -7,8 +7,12 @@ the full shingle sets confirm it.
 
 Documents with equal sets count as one throughout.  A band shared by many
 documents is not expanded into pairs: all are compared with its most central
-member, which links most groups of copies at once.  What stays apart is then
-bucketed anew by the shingles that this member lacks.
+member, which links most groups of copies at once.  What stays apart is described
+by how it differs from the shingles usual in its bucket.  Two members that are
+linked, and not both linked with the most usual one, share some of these
+differences, so members are put together anew by each difference.  No difference
+is shared by more than half of a bucket; where many still share one, the step is
+repeated.  So every two documents of a band end up linked, compared or ruled out.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supportlens.llm import shingles
@@ -27,8 +31,6 @@ from supportlens.llm.shared import components, stored
 SIMILARITY = 75
 #: A link at the threshold shares none of the bands once in 100,000 times.
 BANDS, BAND_VALUES = 43, 5
-#: Two sets that a central member fails to link share none of so many single values once in 10,000 times.
-REST_BANDS = 32
 #: Buckets up to this size are compared in full.
 SMALL_BUCKET = 24
 #: Up to so many (id, set) keys, 16 bytes each, are sent to every executor.
@@ -98,12 +100,6 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _rest_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rests = [np.array(r, np.int64).view(np.uint64) for r in batch.column(1).to_pylist()]
-        yield pa.record_batch([batch.column(0), _lists(list(bands(rests, REST_BANDS, 1)))], names=["set", "bands"])
-
-
 def _buckets(sketches: DataFrame) -> DataFrame:
     """(band, set, n, size) of the bands that several sets share."""
     members = sketches.select("set", "n", F.explode("bands").alias("band"))
@@ -118,13 +114,13 @@ def _centres(buckets: DataFrame) -> DataFrame:
     return ranked.select("band", F.col("m.set").alias("centre"), F.col("m.n").alias("centre_n"))
 
 
-def _alike_in_size(a: str, b: str):
+def _alike_in_size(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
 
 
-def _with_centre(buckets: DataFrame) -> DataFrame:
-    pairs = buckets.join(stored(_centres(buckets), "centres"), "band").where("`set` <> centre")
-    return pairs.where(_alike_in_size("n", "centre_n")).select(F.col("set").alias("a"), F.col("centre").alias("b")).distinct()
+def _with_centre(centred: DataFrame) -> DataFrame:
+    pairs = centred.where("`set` <> centre").where(_alike_in_size("n", "centre_n"))
+    return pairs.select(F.col("set").alias("a"), F.col("centre").alias("b")).distinct()
 
 
 def _all_pairs(buckets: DataFrame) -> DataFrame:
@@ -134,6 +130,93 @@ def _all_pairs(buckets: DataFrame) -> DataFrame:
     return pairs.select(F.col("set").alias("a"), F.col("_set").alias("b")).distinct()
 
 
+def _differences(centred: DataFrame, sets: DataFrame) -> DataFrame:
+    """(bucket, set, n, group, rest): the shingles that either a member or its centre has, but
+    not both.  Buckets of one centre become one."""
+    members = centred.select(F.col("centre").alias("bucket"), "set", "n", "group").distinct()
+    theirs = sets.select(F.col("set").alias("bucket"), F.col("shingles").alias("_theirs"))
+    both = members.join(sets, "set").join(theirs, "bucket")
+    return stored(both.select("bucket", "set", "n", "group", _either("shingles", "_theirs").alias("rest")), "differences")
+
+
+def _either(a: str, b: str) -> Column:
+    """Values of two lists that only one of them has."""
+    return F.concat(F.array_except(a, b), F.array_except(b, a))
+
+
+def _from_usual(differences: DataFrame) -> DataFrame:
+    """Count differences from what most members of a bucket have: (bucket, set, n, group, rest,
+    excess, least).
+
+    How many shingles two members differ in does not depend on what their rests are counted from:
+    it is the size of both rests less twice what they share.  Linked sets differ in at most
+    (100 - SIMILARITY) of (100 + SIMILARITY) parts of their joint size, so two members are
+    linked if 2 * (100 + SIMILARITY) * shared rest >= the sum of both ``excess``.
+    ``least`` holds the bucket's least excess and whose it is.
+    """
+    counts = differences.select("bucket", F.explode("rest").alias("part")).groupBy("bucket", "part").agg(F.count("*").alias("_n"))
+    sizes = differences.groupBy("bucket").agg(F.count("*").alias("_size"))
+    # At most twice as many as a member's rest has on average.
+    usual = counts.join(sizes, "bucket").where("2 * _n > _size").groupBy("bucket").agg(F.collect_list("part").alias("_usual"))
+    rest = F.when(F.col("_usual").isNull(), F.col("rest")).otherwise(_either("rest", "_usual"))
+    moved = differences.join(usual, "bucket", "left").select("bucket", "set", "n", "group", rest.alias("rest"))
+    excess = (100 + SIMILARITY) * F.size("rest") - (100 - SIMILARITY) * F.col("n")
+    moved = stored(moved.withColumn("excess", excess), "differences")
+    return moved.join(moved.groupBy("bucket").agg(F.min(F.struct("excess", "set")).alias("least")), "bucket")
+
+
+def _usual_links(rests: DataFrame) -> DataFrame:
+    """Links that need no shared differences.  Whoever has one has one with the least excess too."""
+    certain = rests.where(F.col("excess") + F.col("least.excess") <= 0).where(F.col("set") != F.col("least.set"))
+    return certain.select(F.col("set").alias("a"), F.col("least.set").alias("b"))
+
+
+def _by_difference(rests: DataFrame) -> DataFrame:
+    """(bucket, part, size, weight, set, n, group, excess, least, common): members put together by
+    differences that several groups share.
+
+    Differences that the same members have count as one, ``weight`` being their number.
+    ``common`` is how many of a member's differences are shared by more than SMALL_BUCKET.
+    """
+    parts = rests.select("bucket", "set", "n", "group", "excess", F.col("least.excess").alias("least"), F.explode("rest").alias("part"))
+    who = [F.bit_xor(F.xxhash64(F.lit(k), "set")).alias(f"who{k}") for k in (1, 2)]
+    shared = parts.groupBy("bucket", "part").agg(F.count("*").alias("size"), F.min("group").alias("x"), F.max("group").alias("y"), *who)
+    alike = shared.where("x <> y").groupBy("bucket", "size", "who1", "who2").agg(F.min("part").alias("part"), F.count("*").alias("weight"))
+    found = stored(parts.join(alike.select("bucket", "part", "size", "weight"), ["bucket", "part"]), "by-difference")
+    common = found.where(F.col("size") > SMALL_BUCKET).groupBy("bucket", "set").agg(F.sum("weight").alias("common"))
+    return found.join(common, ["bucket", "set"], "left").withColumn("common", F.coalesce("common", F.lit(0)))
+
+
+def _difference_pairs(by_difference: DataFrame) -> DataFrame:
+    """Pairs that may share enough differences, going by those that few members have.
+
+    Of the common ones two members share at most the mean of what each has.
+    """
+    rare = by_difference.where(F.col("size") <= SMALL_BUCKET)
+    rare = rare.withColumn("excess", F.col("excess") - (100 + SIMILARITY) * F.col("common")).select("bucket", "part", "weight", "set", "n", "group", "excess")
+    other = rare.select("bucket", "part", *[F.col(c).alias(f"_{c}") for c in ("set", "n", "group", "excess")])
+    pairs = rare.join(other, ["bucket", "part"]).where("`set` < _set and `group` <> _group").where(_alike_in_size("n", "_n"))
+    pairs = pairs.groupBy("bucket", "set", "_set").agg(F.sum("weight").alias("shared"), F.first(F.col("excess") + F.col("_excess")).alias("excess"))
+    enough = pairs.where(2 * (100 + SIMILARITY) * F.col("shared") >= F.col("excess"))
+    return enough.select(F.col("set").alias("a"), F.col("_set").alias("b")).distinct()
+
+
+def _still_open(by_difference: DataFrame, rests: DataFrame, groups: DataFrame) -> DataFrame:
+    """Buckets of members that share a common difference, as far as they are in several groups.
+
+    A member that can't reach a link by common differences alone shares a rare one with each
+    partner, which has been seen to.
+    """
+    common = by_difference.where(F.col("size") > SMALL_BUCKET)
+    common = common.where(2 * (100 + SIMILARITY) * F.col("common") >= F.col("excess") + F.col("least"))
+    members = common.select("bucket", "set", "n", F.xxhash64("bucket", "part").alias("next"))
+    members = members.join(groups.toDF("set", "component"), "set", "left").withColumn("group", F.coalesce("component", "set"))
+    members = stored(members.drop("component"), "members")
+    mixed = members.groupBy("next").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("next")
+    left = members.join(mixed, "next").join(rests.select("bucket", "set", "rest"), ["bucket", "set"])
+    return stored(left.select(F.col("next").alias("bucket"), "set", "n", "group", "rest"), "differences")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for each row of ``docs``.
 
@@ -164,28 +247,24 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
         either = F.size("sa") + F.size("sb") - both
         return stored(pairs.join(a, "a").join(b, "b").where(both * 100 >= either * SIMILARITY).select("a", "b"), "links")
 
-    links = confirmed(_with_centre(buckets))
-    groups = stored(components(links), "groups")
-
-    def open_buckets(buckets: DataFrame) -> DataFrame:
-        """Buckets whose members are not all in one group yet."""
-        placed = buckets.join(groups.withColumnRenamed("id", "set"), "set", "left")
-        placed = stored(placed.withColumn("group", F.coalesce("component", "set")).drop("component"), "placed")
-        mixed = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y")
-        return stored(placed.join(mixed.select("band"), "band"), "open")
-
-    left = open_buckets(buckets)
-    links = links.union(confirmed(_all_pairs(left.where(F.col("size") <= SMALL_BUCKET))))
-    large = left.where(F.col("size") > SMALL_BUCKET)
-    if not large.isEmpty():
-        centred = large.join(_centres(large), "band").groupBy("set", "n").agg(F.max("centre").alias("centre"))
-        own, theirs = sets, sets.select(F.col("set").alias("centre"), F.col("shingles").alias("common"))
-        rest = centred.join(own, "set").join(theirs, "centre").select("set", "n", F.array_except("shingles", "common").alias("rest"))
-        rest = stored(rest.where(F.size("rest") > 0), "rests")
-        keys = rest.select("set", "rest").mapInArrow(_rest_bands, "`set` bigint, bands array<bigint>")
-        again = open_buckets(_buckets(keys.join(rest.select("set", "n"), "set")))
-        links = links.union(confirmed(_all_pairs(again.where(F.col("size") <= SMALL_BUCKET))))
-        links = links.union(confirmed(_with_centre(again.where(F.col("size") > SMALL_BUCKET))))
+    centred = stored(buckets.join(_centres(buckets), "band"), "centred")
+    groups = stored(components(confirmed(_with_centre(centred))), "groups")
+
+    # Buckets whose members are not all in one group yet.
+    placed = centred.join(groups.withColumnRenamed("id", "set"), "set", "left")
+    placed = stored(placed.withColumn("group", F.coalesce("component", "set")).drop("component"), "placed")
+    mixed = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y")
+    left = stored(placed.join(mixed.select("band"), "band"), "open")
+    links = groups.toDF("a", "b").union(confirmed(_all_pairs(left.where(F.col("size") <= SMALL_BUCKET))))
+
+    differences = _differences(left.where(F.col("size") > SMALL_BUCKET), sets)
+    while not differences.isEmpty():
+        rests = _from_usual(differences)
+        by_difference = _by_difference(rests)
+        links = links.union(_usual_links(rests)).union(confirmed(_difference_pairs(by_difference)))
+        groups = stored(components(links), "groups")
+        links = groups.toDF("a", "b")
+        differences = _still_open(by_difference, rests, groups)
     groups = components(links)
 
     placed = first.join(groups.withColumnRenamed("id", "set"), "set", "left")

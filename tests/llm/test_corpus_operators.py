@@ -96,6 +96,19 @@ def test_near_duplicates_against_all_pairs(spark):
         assert (row.n_shingles, row.component_id, row.kept) == expected, row
 
 
+def test_near_duplicate_pairs_among_pages_that_share_most_of_their_text(spark):
+    """Partners are 76 % alike, all others 74 %."""
+    rng = random.Random(6)
+    common = prose(rng, 1000)
+    texts = [" ".join([*common, *(f"pair{k // 2}x{i}" for i in range(12)), *(f"own{k}x{i}" for i in range(159))]) for k in range(200)]
+    # A second site whose pages share another text with the first.
+    mixed = [*common[:700], *prose(rng, 300)]
+    texts += [" ".join([*mixed, *(f"two{k // 2}x{i}" for i in range(12)), *(f"mine{k}x{i}" for i in range(159))]) for k in range(80)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()}
+    assert got == {k: k - k % 2 for k in range(280)}
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Forty texts; 1 and 2 share a passage, 3 holds a test item with every ninth word replaced."""
