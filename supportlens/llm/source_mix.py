@@ -118,7 +118,8 @@ def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks
     before = F.sum("_wanted").over(Window.orderBy("source_no")) - F.col("_wanted")
     sources = sources.select("*", before.alias("_before"), F.sum("_wanted").over(Window.partitionBy()).alias("_all"))
     runs = sources.withColumn("_run", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_wanted") - 1, F.lit(_RUN).cast("bigint"))))
-    runs = runs.repartition("source_no", "_run")
+    # Few small rows that become very many: a fixed number of tasks keeps Spark from putting them all into one.
+    runs = runs.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "_run")
     last = F.least(F.col("_run") + _RUN, "_wanted") - 1
     slots = runs.withColumn("_n", F.explode(F.sequence("_run", last)))
     place = permuted(F.col("_before") + F.col("_n"), F.col("_all"), seed)
@@ -143,7 +144,9 @@ def mix_sources(placed: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
     low = F.greatest("start", F.col("block") * length)
     high = F.least("_end", (F.col("block") + 1) * length)
     parts = parts.select("source_no", "block", "id", "text_key", "start", (low - F.col("start")).alias("first_word"), (high - low).alias("words"))
-    return drawn_slots(targets, block_words, shard_blocks, seed).join(parts, ["source_no", "block"]).drop("block")
+    # Spark expects as few slots as there are rows they are expanded from and would send them to every executor.
+    slots = drawn_slots(targets, block_words, shard_blocks, seed).hint("merge")
+    return slots.join(parts, ["source_no", "block"]).drop("block")
 
 
 def _joined(words: Column, cut: Column) -> Column:

@@ -9,27 +9,27 @@ worker works it out once and remembers it.
 from __future__ import annotations
 
 import functools
-import itertools
 import json
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supportlens.llm.byte_bpe import byte_letters
+from supportlens.llm.byte_bpe import PIECES, byte_letters
 from supportlens.llm.shared import stored
+from supportlens.llm.shingles import pieces
 
 #: Windows that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
-#: Texts are encoded in groups of about so many characters.
-GROUP_CHARACTERS = 1 << 20
+REMEMBERED = 200_000
+#: Texts are aligned in runs of about so many bytes.
+RUN_BYTES = 1 << 19
 
-_SPACE = 0x20
 #: How the second tokenizer writes a space in its pieces.
 _SPACE_MARK = "▁"
 
@@ -54,43 +54,88 @@ def _piece_bytes(model: sentencepiece.SentencePieceProcessor, i: int) -> bytes:
     return bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace(_SPACE_MARK, " ").encode()
 
 
+class Windows(dict):
+    """Numbers of the windows met so far, by the packed ids of both sides.
+
+    ``groups`` has how many groups each one has, ``texts`` the groups as text and ``links`` its
+    linked pairs, each packed into one number.
+    """
+
+    def __init__(self, a: Side, b: Side):
+        super().__init__()
+        self.lengths_a, self.lengths_b = a.lengths.tolist(), b.lengths.tolist()
+        self.names = list(map(str, range(max(len(a.lengths), len(b.lengths)))))
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.groups: list[int] = []
+        self.texts: list[str] = []
+        self.links: list[bytes] = []
+
+    def __missing__(self, window: tuple[bytes, bytes]) -> int:
+        rest_a, rest_b = (iter(memoryview(ids).cast("i").tolist()) for ids in window)
+        lengths_a, lengths_b, names = self.lengths_a, self.lengths_b, self.names
+        texts, links = [], []
+        for a in rest_a:
+            b = next(rest_b)
+            links.append(a << 32 | b)
+            own, theirs = names[a], names[b]
+            # How far the tokens of a reach beyond those of b.
+            ahead = lengths_a[a] - lengths_b[b]
+            while ahead:
+                if ahead < 0:
+                    a = next(rest_a)
+                    ahead += lengths_a[a]
+                    own += "," + names[a]
+                else:
+                    b = next(rest_b)
+                    ahead -= lengths_b[b]
+                    theirs += "," + names[b]
+                links.append(a << 32 | b)
+            texts.append(own + "|" + theirs)
+        number = self[window] = len(self.groups)
+        self.groups.append(len(texts))
+        self.texts.append(";".join(texts))
+        self.links.append(array("q", links).tobytes())
+        return number
+
+
+_NOTHING = np.zeros(0, np.int64)
+
+
 class Aligner:
     """Aligns the tokens of a byte-level BPE (a) with those of a piece model (b)."""
 
     def __init__(self, definition: str, model: bytes):
-        self.encoder = tokenizers.Tokenizer.from_str(definition)
-        self.encoder.encode_special_tokens = True
-        self.encoder.no_truncation()
-        self.encoder.no_padding()
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         parsed, letters = json.loads(definition), byte_letters()
-        vocabulary = {i: bytes(letters[c] for c in token) for token, i in parsed["model"]["vocab"].items() if all(c in letters for c in token)}
+        special = {t["content"] for t in parsed["added_tokens"]}
+        vocabulary = {i: bytes(map(letters.__getitem__, token)) for token, i in parsed["model"]["vocab"].items() if token not in special}
+        # Ids rise in the order of merges, so they serve as ranks.
+        ranks = {token: i for i, token in vocabulary.items()}
+        self.encoder = tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.a = Side(vocabulary)
         self.b = Side({i: _piece_bytes(self.pieces, i) for i in range(self.pieces.get_piece_size())})
-        self.known: dict[tuple[bytes, bytes], tuple[int, str, tuple]] = {}
-
-    def window(self, a: bytes, b: bytes) -> tuple[int, str, tuple]:
-        """Number of groups, the groups as text and the linked id pairs of one window."""
-        ids_a, ids_b = np.frombuffer(a, np.int32), np.frombuffer(b, np.int32)
-        ends_a, ends_b = np.cumsum(self.a.lengths[ids_a]), np.cumsum(self.b.lengths[ids_b])
-        shared = np.intersect1d(ends_a, ends_b)
-        groups, i, j = [], 0, 0
-        for to_a, to_b in zip(np.searchsorted(ends_a, shared, "right").tolist(), np.searchsorted(ends_b, shared, "right").tolist(), strict=True):
-            groups.append(",".join(map(str, ids_a[i:to_a].tolist())) + "|" + ",".join(map(str, ids_b[j:to_b].tolist())))
-            i, j = to_a, to_b
-        # The tokens of b that a token of a overlaps: from the one that ends after its start to the one that starts before its end.
-        starts = ends_a - self.a.lengths[ids_a]
-        first, last = np.searchsorted(ends_b, starts, "right"), np.searchsorted(ends_b, ends_a, "left")
-        links = [(x, y) for x, f, t in zip(ids_a.tolist(), first.tolist(), last.tolist(), strict=True) for y in ids_b[f : t + 1].tolist()]
-        return len(groups), ";".join(groups), tuple(Counter(links).items())
-
-    def align(self, text: str, ids_a: list[int], ids_b: list[int]) -> tuple[int, int, int, str, dict]:
-        """Numbers of tokens and groups, the groups as text and how often each id pair is
-        linked; nothing where one side's tokens don't spell a space and the text."""
-        plain = b" " + text.encode()
-        if not text or not self.a.spells(ids_a, plain) or not self.b.spells(ids_b, plain):
-            return 0, 0, 0, "", {}
+        self.windows = Windows(self.a, self.b)
+
+    def align_all(self, texts: list[str]) -> list[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
+        """``align`` for each text.  One tokenizer after the other is quicker than turn by turn."""
+        ids_a = [self.encoder.encode_ordinary(" " + t) for t in texts]
+        ids_b = self.pieces.encode(texts, num_threads=1)
+        return list(map(self.align, texts, ids_a, ids_b))
+
+    def align(self, text: str, ids_a: list[int], ids_b: list[int]) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
+        """Numbers of tokens and groups, the groups as text, the linked id pairs (packed into one
+        number each) and how often each is linked; nothing where one side's tokens don't spell
+        a space and the text."""
+        nothing = 0, 0, 0, "", _NOTHING, _NOTHING
+        if not text:
+            return nothing
         a, b = np.array(ids_a, np.int32), np.array(ids_b, np.int32)
+        plain = b" " + text.encode()
+        if not self.a.spells(ids_a, plain) or not self.b.spells(ids_b, plain):
+            return nothing
         ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
         # Candidates are ends before a token of a that begins with a space; the other side must agree.
         cut_a = np.flatnonzero(self.a.spaced[a[1:]]) + 1
@@ -98,21 +143,18 @@ class Aligner:
         agree = (cut_b < len(b)) & (ends_b[cut_b - 1] == ends_a[cut_a - 1]) & self.b.spaced[b[np.minimum(cut_b, len(b) - 1)]]
         cuts_a = [0, *(4 * cut_a[agree]).tolist(), 4 * len(a)]
         cuts_b = [0, *(4 * cut_b[agree]).tolist(), 4 * len(b)]
-        bytes_a, bytes_b = a.tobytes(), b.tobytes()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, found = self.known, []
-        for i, i_end, j, j_end in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
-            key = bytes_a[i:i_end], bytes_b[j:j_end]
-            window = known.get(key)
-            if window is None:
-                window = known[key] = self.window(*key)
-            found.append(window)
-        links: dict[tuple[int, int], int] = {}
-        for (_, _, pairs), times in Counter(found).items():
-            for pair, n in pairs:
-                links[pair] = links.get(pair, 0) + n * times
-        return len(a), len(b), sum(w[0] for w in found), ";".join([w[1] for w in found]), links
+        packed_a, packed_b, windows = a.tobytes(), b.tobytes(), self.windows
+        if len(windows) > REMEMBERED:
+            windows.forget()
+        found = [windows[packed_a[i:i_end], packed_b[j:j_end]] for i, i_end, j, j_end in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+
+        times = Counter(found)
+        links = [windows.links[w] for w in times]
+        each = np.repeat(list(times.values()), [len(pairs) // 8 for pairs in links])
+        pairs, place = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
+        n_groups = sum(map(windows.groups.__getitem__, found))
+        groups = ";".join(map(windows.texts.__getitem__, found))
+        return len(a), len(b), n_groups, groups, pairs, np.bincount(place, each).astype(np.int64)
 
 
 @functools.lru_cache(1)
@@ -121,16 +163,6 @@ def aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def _groups(texts: list[str]) -> Iterator[slice]:
-    start = size = 0
-    for k, text in enumerate(texts):
-        if k > start and size + len(text) > GROUP_CHARACTERS:
-            yield slice(start, k)
-            start, size = k, 0
-        size += len(text)
-    yield slice(start, len(texts))
-
-
 def align_documents(docs: DataFrame, byte_bpe_file: str, piece_file: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(row, id, n_a, n_b, n_groups, groups, links) for each row of ``docs``.
 
@@ -150,13 +182,8 @@ def align_documents(docs: DataFrame, byte_bpe_file: str, piece_file: str, id: st
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = aligner(definition, model)
         for batch in batches:
-            texts = [t or "" for t in batch.column(2).to_pylist()]
-            for part in _groups(texts):
-                own = texts[part]
-                a = [e.ids for e in tools.encoder.encode_batch([" " + t for t in own], add_special_tokens=False)]
-                b = tools.pieces.encode(own, num_threads=1)
-                rows = list(itertools.starmap(tools.align, zip(own, a, b, strict=True)))
-                yield _record(batch.slice(part.start, len(own)), rows)
+            for run in pieces(batch, 2, RUN_BYTES):
+                yield _record(run, tools.align_all([t or "" for t in run.column(2).to_pylist()]))
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(align, _SCHEMA)
@@ -164,8 +191,9 @@ def align_documents(docs: DataFrame, byte_bpe_file: str, piece_file: str, id: st
 
 def _record(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     ends = np.cumsum([0, *(len(r[4]) for r in rows)])
-    pairs = np.array([(a, b, n) for r in rows for (a, b), n in r[4].items()], np.int32).reshape(-1, 3)
-    links = pa.StructArray.from_arrays([pa.array(pairs[:, k]) for k in range(3)], names=["a", "b", "n"])
+    pairs, times = (np.concatenate([_NOTHING, *(r[k] for r in rows)]) for k in (4, 5))
+    numbers = [n.astype(np.int32) for n in (pairs >> 32, pairs & 0xFFFFFFFF, times)]
+    links = pa.StructArray.from_arrays([pa.array(n) for n in numbers], names=["a", "b", "n"])
     columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(3)]
     return pa.record_batch(
         [batch.column(0), batch.column(1), *columns, pa.array([r[3] for r in rows], pa.string()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), links)],
