@@ -1,15 +1,13 @@
-"""Keeping chat facts and day-keyed results current as chats and parts arrive.
-
-Chats and their parts are delivered in batches: late, re-delivered, parts
-before their chat.  :class:`ChatState` keeps what has been delivered in a form
-that lets each batch recompute only the days it can change:
-
-* ``chats/``    one row per delivered chat, partitioned by ``run_id`` and
-  ``created_month``; a re-delivered chat is recognised by an anti join against
-  the chats of *its own creation month* only, which partition pruning reads
-  (months rather than days keep a backfill from writing a folder per day);
-* ``replies/``  per run, the earliest flagged first agent reply of each chat
-  seen in the run (a minimum, so later runs merge with a further ``min``);
+"""Keeping day-keyed results current as chats and parts arrive.
+
+What has been delivered of a conversation -- its chat row and its earliest
+flagged reply -- is kept by the stream itself, in Spark's state store.  Each
+batch hands over the conversations it changed, and :class:`ChatState` stores
+what follows from them:
+
+* ``facts/``    per run, the changed conversations as they are now, partitioned
+  by ``created_month`` (months rather than days keep a backfill from writing a
+  folder per day);
 * ``days/``     per run, the creation days it changed;
 * ``results/<name>/``  per run, the rows of those days for every result;
 * ``_commits/`` one row per finished run, appended last.
@@ -20,10 +18,10 @@ seen, and when it is replayed it writes under a new run id; a batch whose
 commit exists is skipped.  A result is read as, for each day, the slice of
 the latest committed run that changed that day.
 
-The days a batch changes are the creation days of its new chats and of the
-chats that got a new flagged reply (a late part changes its chat's day, not
-its own).  Only those days' chats are aggregated again, and the result slice
-of a day is bounded by that day's chats.
+The days a batch changes are the creation days of its conversations (a late
+part changes its chat's day, not its own).  Only the facts of those days'
+months are read back, so a batch costs what it changes, not what has arrived
+since the beginning.
 """
 
 from __future__ import annotations
@@ -39,8 +37,7 @@ from pyspark.sql import types as T
 
 from supportlens.functions.time import month_start, utc_day
 from supportlens.operators.accounts import exclude_test_accounts
-from supportlens.operators.chat_facts import FACT_CHAT_COLUMNS, first_agent_replies, with_durations
-from supportlens.operators.dedupe import distinct_chats
+from supportlens.operators.chat_facts import with_durations
 
 # A result maps (facts of the changed days' real chats, changed days, calendar)
 # to rows carrying the day they belong to in column ``day_column``.
@@ -53,7 +50,6 @@ _COMMITS = T.StructType(
         T.StructField("committed_at_utc", T.TimestampNTZType(), False),
     ]
 )
-_CHAT_STATE_COLUMNS = (*FACT_CHAT_COLUMNS, "author_contact_id")
 
 
 class DayResult:
@@ -65,14 +61,12 @@ class DayResult:
 
 
 class ChatState:
-    """The delivered chats and replies under ``root`` and the results kept from them."""
+    """The changed conversations under ``root`` and the results kept from them."""
 
     def __init__(self, spark: SparkSession, root: str, results: Mapping[str, DayResult]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.results = dict(results)
-        # A batch without new chats writes no chat file, so the schema can't come from the files.
-        self._chat_schema: T.StructType | None = None
 
     # ------------------------------------------------------------ reading
 
@@ -90,14 +84,13 @@ class ChatState:
     def commits(self) -> DataFrame | None:
         return self._read("_commits", _COMMITS)
 
-    def committed_batches(self) -> set[int]:
-        """Ids of committed batches (one small row each)."""
+    def is_committed(self, batch_id: int) -> bool:
         commits = self.commits()
-        return set() if commits is None else {r.batch_id for r in commits.select("batch_id").collect()}
+        return commits is not None and not commits.filter(F.col("batch_id") == batch_id).isEmpty()
 
-    def _committed(self, name: str, extra_run: str | None = None) -> DataFrame | None:
+    def _committed(self, name: str, schema: T.StructType | None = None, extra_run: str | None = None) -> DataFrame | None:
         """Rows of state table ``name`` from committed runs (and ``extra_run``)."""
-        rows = self._read(name, self._chat_schema if name == "chats" else None)
+        rows = self._read(name, schema)
         if rows is None:
             return None
         runs = self.commits()
@@ -107,13 +100,7 @@ class ChatState:
             run_ids = own if run_ids is None else run_ids.unionByName(own)
         if run_ids is None:
             return None
-        return rows.join(F.broadcast(run_ids), "run_id", "left_semi")
-
-    def chats(self, extra_run: str | None = None) -> DataFrame | None:
-        return self._committed("chats", extra_run)
-
-    def replies(self, extra_run: str | None = None) -> DataFrame | None:
-        return self._committed("replies", extra_run)
+        return rows.join(run_ids, "run_id", "left_semi")
 
     def result(self, name: str) -> DataFrame:
         """Result ``name``: per day, the rows of the latest committed run for that day."""
@@ -132,84 +119,52 @@ class ChatState:
 
     # ------------------------------------------------------------ one batch
 
-    def apply(
-        self,
-        batch_id: int,
-        chats: DataFrame,
-        parts: DataFrame,
-        accounts: DataFrame,
-        calendar: DataFrame,
-    ) -> bool:
-        """Fold one delivered batch in; False when it was committed before."""
-        if batch_id in self.committed_batches():
+    def apply(self, batch_id: int, conversations: DataFrame, accounts: DataFrame, calendar: DataFrame) -> bool:
+        """Store the conversations a batch changed, as they are now, and the results of their
+        days; False when the batch was committed before.
+
+        ``conversations`` holds chat columns and ``first_agent_replied_at_utc``.
+        """
+        if self.is_committed(batch_id):
             return False
         first_run = self.commits() is None
         run_id = f"r{batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
-        delivered = distinct_chats(
-            chats.select(*_CHAT_STATE_COLUMNS).withColumns(
-                {
-                    "created_day": utc_day("created_at_utc"),
-                    "created_month": month_start("created_at_utc"),
-                }
-            )
+        changed = conversations.withColumns(
+            {
+                "batch_id": F.lit(batch_id).cast("bigint"),
+                "created_day": utc_day("created_at_utc"),
+                "created_month": month_start("created_at_utc"),
+            }
         )
-        self._chat_schema = T.StructType([*delivered.schema.fields, T.StructField("run_id", T.StringType())])
-        known = self.chats()
-        new_chats = delivered
-        if known is not None:
-            # Copies share the creation month, so only the batch's months are read back.
-            batch_months = F.broadcast(delivered.select("created_month").distinct())
-            known_in_months = known.join(batch_months, "created_month", "left_semi")
-            new_chats = delivered.join(
-                known_in_months.select("created_month", "conversation_id"),
-                ["created_month", "conversation_id"],
-                "left_anti",
-            )
+        # A batch without chats writes no file, so the schema can't come from the files.
+        schema = T.StructType([*changed.schema.fields, T.StructField("run_id", T.StringType())])
         # One writer per creation month of the batch; adaptive execution splits a
         # month that holds a large share of the batch.
-        new_chats.hint("rebalance", "created_month").write.partitionBy("created_month").parquet(
-            f"{self.root}/chats/run_id={run_id}"
-        )
-        first_agent_replies(parts).write.parquet(f"{self.root}/replies/run_id={run_id}")
-
-        all_chats = self.chats(run_id)
-        run_chats = all_chats.filter(F.col("run_id") == run_id)
-        run_replies = self._read("replies").filter(F.col("run_id") == run_id)
-        replied_days = all_chats.join(run_replies.select("conversation_id"), "conversation_id", "left_semi")
-        changed = run_chats.select(F.col("created_day").alias("day")).unionByName(
-            replied_days.select(F.col("created_day").alias("day"))
-        )
+        changed.hint("rebalance", "created_month").write.partitionBy("created_month").parquet(f"{self.root}/facts/run_id={run_id}")
+
+        own = self._read("facts", schema).filter(F.col("run_id") == run_id)
+        changed_days = own.select(F.col("created_day").alias("day"))
         if first_run:
-            changed = changed.unionByName(calendar.select(F.col("date_day").alias("day")))
-        changed.distinct().write.parquet(f"{self.root}/days/run_id={run_id}")
+            changed_days = changed_days.unionByName(calendar.select(F.col("date_day").alias("day")))
+        changed_days.distinct().write.parquet(f"{self.root}/days/run_id={run_id}")
         days = self._read("days").filter(F.col("run_id") == run_id).select("day")
 
-        facts = self._facts_of_days(all_chats, self.replies(run_id), accounts, days)
+        facts = self._facts_of_days(self._committed("facts", schema, run_id), own, accounts, days)
         for name, spec in self.results.items():
             rows = spec.build(facts, days, calendar)
             rows.write.parquet(f"{self.root}/results/{name}/run_id={run_id}")
         self._commit(batch_id, run_id)
         return True
 
-    def _facts_of_days(
-        self, chats: DataFrame, replies: DataFrame, accounts: DataFrame, days: DataFrame
-    ) -> DataFrame:
-        """Chat-level facts of the real chats created on ``days``."""
-        days = days.withColumnRenamed("day", "created_day")
-        months = F.broadcast(days.select(month_start("created_day").alias("created_month")).distinct())
-        on_days = (
-            chats.join(months, "created_month", "left_semi")
-            .join(F.broadcast(days), "created_day", "left_semi")
-            .drop("run_id", "created_month")
-        )
-        real = exclude_test_accounts(on_days, accounts)
-        earliest = (
-            replies.join(real.select("conversation_id"), "conversation_id", "left_semi")
-            .groupBy("conversation_id")
-            .agg(F.min("first_agent_replied_at_utc").alias("first_agent_replied_at_utc"))
-        )
-        return with_durations(real.drop("created_day").join(earliest, "conversation_id", "left"))
+    def _facts_of_days(self, facts: DataFrame, own: DataFrame, accounts: DataFrame, days: DataFrame) -> DataFrame:
+        """Chat-level facts of the real chats created on ``days``, each as the latest batch left it."""
+        # Months as constants let the scan skip all other folders; there are as many as the batch touches.
+        months = [row.created_month for row in own.select("created_month").distinct().collect()]
+        on_days = facts.filter(F.col("created_month").isin(months)).join(days.withColumnRenamed("day", "created_day"), "created_day", "left_semi")
+        columns = [c for c in on_days.columns if c not in ("run_id", "created_month", "created_day", "batch_id")]
+        latest = on_days.groupBy("conversation_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("chat")).select("chat.*")
+        return with_durations(exclude_test_accounts(latest, accounts))
 
     def _commit(self, batch_id: int, run_id: str) -> None:
         stamp = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)

@@ -1,13 +1,18 @@
 """Structured Streaming jobs that keep day-keyed KPIs current.
 
-Chats and parts are read as two file streams in stored order and unioned into
-one stream of tagged rows, so every micro-batch holds whatever arrived of
-both; ``foreachBatch`` folds the batch into a :class:`ChatState`, which
-recomputes only the creation days the batch changed.  The stream's
-checkpoint records which files each batch read, and the state skips a batch
-it has already committed, so a restart after a stop neither loses nor
-double counts rows.  No watermark is set: no row is ever dropped for being
-late.  Accounts and the calendar are static tables, read afresh per batch.
+Chats and parts are read as two file streams in stored order and unioned.
+Spark keeps one row of state per conversation -- its chat and its earliest
+flagged reply -- and hands each micro-batch's changed conversations to
+``foreachBatch``, which folds them into a :class:`ChatState`; this recomputes
+only the creation days the batch changed.  A re-delivered chat or a later
+reply leaves the state as it is, whenever it arrives.
+
+The stream's checkpoint records which files each batch read and the state
+before it, and a batch already committed is skipped, so a restart after a stop
+neither loses nor double counts rows.  No watermark is set: no row is ever
+dropped for being late, and every conversation stays in the state store, on
+the executors' disks.  Accounts and the calendar are static tables, read afresh
+per batch.
 
 Run with ``available_now=True`` a query processes every file that arrived
 since the last run and stops -- the incremental form of the same job.
@@ -40,7 +45,11 @@ _STREAM_CHAT_COLUMNS = (
     "first_closed_at_utc",
     "last_closed_at_utc",
 )
-_STREAM_PART_COLUMNS = ("conversation_part_id", "conversation_id", "created_at_utc", "is_first_agent_reply")
+_STREAM_PART_COLUMNS = ("conversation_id", "created_at_utc", "is_first_agent_reply")
+
+# Keeps state on disk instead of in the executors' heaps.
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _schema(source: str, columns: Iterable[str]) -> T.StructType:
@@ -89,6 +98,9 @@ RESULTS = {
     "sla_breach_alerts": DayResult(_alert_rows, "created_day"),
 }
 
+# Results that need no messages; their streams don't read any.
+WITHOUT_PARTS = {"daily_chat_volume"}
+
 # Columns each result is published with.
 RESULT_COLUMNS = {
     "daily_kpis": MART_COLUMNS,
@@ -101,10 +113,12 @@ RESULT_COLUMNS = {
 # ---------------------------------------------------------------- the stream
 
 
-def chat_and_part_stream(
-    spark: SparkSession, chats_path: str, parts_path: str, max_files_per_trigger: int | None = None
+def changed_conversations(
+    spark: SparkSession, chats_path: str, parts_path: str | None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One stream of tagged rows: ``kind`` and a ``chat`` or a ``part`` struct."""
+    """A stream of conversations as each batch leaves them: chat columns and
+    ``first_agent_replied_at_utc``.  Without ``parts_path`` no messages are read.
+    """
 
     def files(path: str, schema: T.StructType) -> DataFrame:
         reader = spark.readStream.schema(schema)
@@ -112,19 +126,15 @@ def chat_and_part_stream(
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(path)
 
-    chat_type = T.StructType(CHAT_STREAM_SCHEMA.fields)
-    part_type = T.StructType(PART_STREAM_SCHEMA.fields)
-    chats = files(chats_path, CHAT_STREAM_SCHEMA).select(
-        F.lit("chat").alias("kind"),
-        F.struct(*_STREAM_CHAT_COLUMNS).alias("chat"),
-        F.lit(None).cast(part_type).alias("part"),
-    )
-    parts = files(parts_path, PART_STREAM_SCHEMA).select(
-        F.lit("part").alias("kind"),
-        F.lit(None).cast(chat_type).alias("chat"),
-        F.struct(*_STREAM_PART_COLUMNS).alias("part"),
-    )
-    return chats.unionByName(parts)
+    no_reply = F.lit(None).cast("timestamp_ntz").alias("reply")
+    rows = files(chats_path, CHAT_STREAM_SCHEMA).select("conversation_id", F.struct(*_STREAM_CHAT_COLUMNS[1:]).alias("chat"), no_reply)
+    if parts_path is not None:
+        no_chat = F.lit(None).cast(rows.schema["chat"].dataType).alias("chat")
+        replies = files(parts_path, PART_STREAM_SCHEMA).filter("is_first_agent_reply")
+        rows = rows.unionByName(replies.select("conversation_id", no_chat, F.col("created_at_utc").alias("reply")))
+    # Copies of a chat are identical, so the largest is any of them.
+    state = rows.groupBy("conversation_id").agg(F.max("chat").alias("chat"), F.min("reply").alias("first_agent_replied_at_utc"))
+    return state.filter("chat is not null").select("conversation_id", "chat.*", "first_agent_replied_at_utc")
 
 
 def start_kpi_stream(
@@ -144,26 +154,27 @@ def start_kpi_stream(
     ``available_now`` processes what has arrived and stops; otherwise the
     query runs every ``processing_time`` until stopped.
     """
+    results = set(results)
     state = ChatState(spark, f"{state_dir.rstrip('/')}/state", {n: RESULTS[n] for n in results})
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            chats = batch.filter(F.col("kind") == "chat").select("chat.*")
-            parts = batch.filter(F.col("kind") == "part").select("part.*")
-            accounts = read_source(spark, accounts_path, ACCOUNTS).select("client_id", "is_test_account")
-            calendar = read_source(spark, calendar_path, CALENDAR_DAYS).select("date_day")
-            state.apply(batch_id, chats, parts, accounts, calendar)
-        finally:
-            batch.unpersist()
+        accounts = read_source(spark, accounts_path, ACCOUNTS).select("client_id", "is_test_account")
+        calendar = read_source(spark, calendar_path, CALENDAR_DAYS).select("date_day")
+        state.apply(batch_id, batch, accounts, calendar)
 
+    changed = changed_conversations(spark, chats_path, None if results <= WITHOUT_PARTS else parts_path, max_files_per_trigger)
     writer = (
-        chat_and_part_stream(spark, chats_path, parts_path, max_files_per_trigger)
-        .writeStream.foreachBatch(fold)
+        changed.writeStream.outputMode("update")
+        .foreachBatch(fold)
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return state, writer.start()
+    before = spark.conf.get(_STATE_STORE_SETTING)
+    spark.conf.set(_STATE_STORE_SETTING, _STATE_STORE)
+    try:
+        return state, writer.start()
+    finally:
+        spark.conf.set(_STATE_STORE_SETTING, before)
 
 
 def read_result(state: ChatState, name: str) -> DataFrame:

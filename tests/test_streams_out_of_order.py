@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from supportlens import jobs
 from supportlens.sources.store import Warehouse
+from supportlens.streaming.chat_state import ChatState
 
 
 def _deliver(spark, source, landing, name):
@@ -41,3 +45,34 @@ def test_as_written_mart_is_stored_and_replaced(spark, odd, sf001, scratch):
     second = jobs.daily_kpis_as_written(spark, odd, warehouse=scratch)
     stored = Warehouse(spark, odd, scratch).mart("prod", "daily_kpis_as_written").read()
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_interrupted_batch_is_repeated_without_double_counting(spark, odd, scratch, monkeypatch):
+    landing = os.path.join(scratch, "landing")
+    for name in ("accounts", "calendar_days", "chat_parts", "chats"):
+        _deliver(spark, odd, landing, name)
+    options = {"warehouse": os.path.join(scratch, "warehouse"), "state_dir": os.path.join(scratch, "state")}
+    jobs.daily_kpis_streaming(spark, landing, **options)
+    for name in ("chat_parts", "chats"):
+        _deliver(spark, odd, landing, name)
+
+    def stopped(self, batch_id, run_id):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ChatState, "_commit", stopped)
+        with pytest.raises(StreamingQueryException):
+            jobs.daily_kpis_streaming(spark, landing, **options)
+    streamed = jobs.daily_kpis_streaming(spark, landing, **options)
+    batch = jobs.daily_kpis(spark, odd, warehouse=os.path.join(scratch, "batch"))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
+
+
+def test_chat_volume_reads_no_messages(spark, odd, scratch):
+    landing = os.path.join(scratch, "landing")
+    for name in ("accounts", "calendar_days", "chats"):
+        _deliver(spark, odd, landing, name)
+    options = {"warehouse": os.path.join(scratch, "warehouse"), "state_dir": os.path.join(scratch, "state")}
+    counted = jobs.daily_chat_volume_streaming(spark, landing, **options)
+    real = jobs.exclude_test_accounts(spark, odd).select("conversation_id").distinct().count()
+    assert counted.agg({"chat_count": "sum"}).first()[0] == real
