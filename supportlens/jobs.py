@@ -11,6 +11,7 @@ without it, a folder inside the cluster's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,14 @@ from supportlens.operators.accounts import (
     join_clients as _join_clients,
 )
 from supportlens.operators.dedupe import distinct_chats
+from supportlens.operators.pseudonyms import without_personal_data
 from supportlens.plans import (
     agents,
     as_written,
     comparison,
     forecast,
     kpis,
+    messages,
     patterns,
     quality,
     ratings,
@@ -167,6 +170,21 @@ def snapshot_sources(
     return _warehouse(spark, source_dir, warehouse).refresh_snapshot(env)
 
 
+def snapshot_without_personal_data(
+    spark: SparkSession, source_dir: str, env: str = "dev", secret: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Replace ``env``'s snapshot with copies that give the same KPIs but hold no names, no free
+    text and only pseudonyms of contacts and agents; returns the copy of chats.
+
+    Copies made with one ``secret`` have the same pseudonyms.  Without one, a new secret is
+    drawn and forgotten, so nobody can trace them back.
+    """
+    store = _warehouse(spark, source_dir, warehouse)
+    secret = secret or secrets.token_hex(32)
+    store.refresh_snapshot(env, change=lambda copy: without_personal_data(copy, secret))
+    return store.read_source(env, "chats")
+
+
 def staging_views(
     spark: SparkSession, source_dir: str, env: str = PROD, warehouse: str | None = None
 ) -> DataFrame:
@@ -361,6 +379,18 @@ def agent_handovers(spark: SparkSession, source_dir: str) -> DataFrame:
     return agents.agent_handovers(_sources(spark, source_dir))
 
 
+def agent_response_times_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.agent_response_times_monthly(_sources(spark, source_dir))
+
+
+def chat_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.chat_transcripts(_sources(spark, source_dir))
+
+
+def handling_time_by_message_count_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.handling_time_by_message_count_bucket(_sources(spark, source_dir))
+
+
 def agent_peak_open_chats_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return agents.agent_peak_open_chats_daily(_sources(spark, source_dir))
 

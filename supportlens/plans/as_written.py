@@ -175,41 +175,31 @@ _ENRICHED_CHAT_COLUMNS = (
 )
 
 
+def _with_copy_numbers(rows: DataFrame, key: str, wanted: list[Column], name: str) -> DataFrame:
+    """Number the copies of the rows with a ``wanted`` key from 1; other rows get 0."""
+    is_wanted = F.coalesce(F.col(key).isin(*wanted), F.lit(False))
+    numbered = rows.filter(is_wanted).withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return rows.filter(~is_wanted).withColumn(name, F.lit(0)).unionByName(numbered)
+
+
 def enriched_chat_parts(chats: DataFrame, parts: DataFrame) -> DataFrame:
     """The original message-level table with its whole-table first/last flags.
 
-    The flags mark exactly one row each.  The winning part ids come from two
-    distributed top-1 scalar subqueries; only the few rows carrying a winning
-    id (copies of one pair) go through a window, partitioned by part id, that
-    keeps one of them flagged.  Every other row is flagged false without any
-    global ordering.
+    The flags mark exactly one row each.  The winning messages come from two
+    distributed top-1 scalar subqueries; only their copies, and those of their
+    chats, are numbered before all chats and messages are joined, once.  Every
+    other row is flagged false without any global ordering.
     """
-    first_id = flag_first_part_global(chats, parts).select("conversation_part_id").scalar()
-    last_id = flag_last_part_global(chats, parts).select("conversation_part_id").scalar()
-
-    pairs = chats.select(*_ENRICHED_CHAT_COLUMNS).join(_parts_renamed(parts), "conversation_id", "inner")
-    rows = _enriched_rows(pairs)
-    part_id = F.col("conversation_part_id")
-    is_winner = F.coalesce(part_id == first_id, F.lit(False)) | F.coalesce(part_id == last_id, F.lit(False))
-
-    plain = rows.filter(~is_winner).withColumns(
-        {"is_first_conversation_part": F.lit(False), "is_last_conversation_part": F.lit(False)}
-    )
-    copy_rank = F.row_number().over(
-        Window.partitionBy("conversation_part_id").orderBy("conversation_id")
-    )
-    winners = (
-        rows.filter(is_winner)
-        .withColumn("_copy", copy_rank)
-        .withColumns(
-            {
-                "is_first_conversation_part": (F.col("_copy") == 1) & F.coalesce(part_id == first_id, F.lit(False)),
-                "is_last_conversation_part": (F.col("_copy") == 1) & F.coalesce(part_id == last_id, F.lit(False)),
-            }
-        )
-        .drop("_copy")
-    )
-    return plain.unionByName(winners).select(*ENRICHED_COLUMNS)
+    ends = flag_first_part_global(chats, parts), flag_last_part_global(chats, parts)
+    part_ids = [end.select("conversation_part_id").scalar() for end in ends]
+    chat_ids = [end.select("conversation_id").scalar() for end in ends]
+    own = _with_copy_numbers(chats.select(*_ENRICHED_CHAT_COLUMNS), "conversation_id", chat_ids, "_chat_copy")
+    messages = _with_copy_numbers(_parts_renamed(parts), "conversation_part_id", part_ids, "_part_copy")
+
+    rows = _enriched_rows(own.join(messages, "conversation_id", "inner"))
+    one = (F.col("_chat_copy") == 1) & (F.col("_part_copy") == 1)
+    flags = [F.coalesce(one & (F.col("conversation_part_id") == part_id), F.lit(False)) for part_id in part_ids]
+    return rows.withColumns({"is_first_conversation_part": flags[0], "is_last_conversation_part": flags[1]}).select(*ENRICHED_COLUMNS)
 
 
 def _weighted_chat_rows(chats: DataFrame, parts: DataFrame, accounts: DataFrame) -> DataFrame:

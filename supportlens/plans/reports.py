@@ -29,7 +29,7 @@ from supportlens.functions.time import epoch_second, hour_of_day, iso_day_of_wee
 from supportlens.operators.accounts import test_client_ids
 from supportlens.operators.calendar import fill_calendar
 from supportlens.operators.chat_facts import chat_facts
-from supportlens.operators.dedupe import distinct_chats
+from supportlens.operators.dedupe import distinct_chats, distinct_parts
 from supportlens.operators.percentiles import nearest_rank_percentiles
 from supportlens.plans.kpis import real_chat_facts
 from supportlens.plans.quality import longest_idle_gap_per_chat
@@ -48,6 +48,9 @@ REPLY_TIME_BUCKETS = (
 )
 NO_REPLY_BUCKET = "no_reply"
 
+# Buckets of a chat's number of messages: (label, most messages); chats without any have their own.
+MESSAGE_COUNT_BUCKETS = (("1", 1), ("2-5", 5), ("6-20", 20), ("over 20", None))
+
 SECONDS_PER_WEEK = 7 * 24 * 3600
 
 
@@ -96,6 +99,20 @@ def first_reply_time_histogram(sources: Sources) -> DataFrame:
     return filled.withColumn("share", F.try_divide(F.col("chat_count").cast("double"), total.cast("double")))
 
 
+def handling_time_by_message_count_bucket(sources: Sources) -> DataFrame:
+    """First-response share and mean handling time of real chats per bucket of message counts."""
+    messages = distinct_parts(sources.chat_parts.select("conversation_part_id", "conversation_id"))
+    counts = messages.groupBy("conversation_id").agg(F.count(F.lit(1)).alias("_n"))
+    facts = real_chat_facts(sources).join(counts, "conversation_id", "left")
+    bucket = F.when(F.col("_n").isNull(), "none")
+    for label, most in MESSAGE_COUNT_BUCKETS:
+        bucket = bucket.when(F.lit(True) if most is None else F.col("_n") <= most, label)
+    rows = facts.groupBy(bucket.alias("bucket")).agg(chat_count(), answered_count("_answered"), avg_handling_seconds())
+    spine = _spark(facts).createDataFrame([(b,) for b in ["none", *(label for label, _ in MESSAGE_COUNT_BUCKETS)]], "bucket string")
+    filled = fill_calendar(spine, rows, ["bucket"], ["chat_count"])
+    return filled.select("bucket", "chat_count", ratio("_answered", "chat_count").alias("chat_reachability"), "chat_avg_handling_time_seconds")
+
+
 def _answered_reply_seconds(sources: Sources) -> DataFrame:
     facts = real_chat_facts(sources)
     return facts.filter(F.col("seconds_to_first_reply").isNotNull()).select(

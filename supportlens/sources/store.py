@@ -33,7 +33,7 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -233,13 +233,15 @@ class Warehouse:
 
     # ------------------------------------------------------------ writing
 
-    def refresh_snapshot(self, env: str, tables: Iterable[str] = SOURCE_NAMES) -> DataFrame:
+    def refresh_snapshot(
+        self, env: str, tables: Iterable[str] = SOURCE_NAMES, change: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Copy the raw tables into a new snapshot of ``env`` and switch to it.
 
         Refuses prod before anything is written, and any warehouse that
         overlaps the raw folder.  Each copy is a distributed read and write of
-        every row and column as stored; the raw tables are only read.  Returns
-        one row per copy with the number of rows read back from it.
+        every row and column as stored, or as ``change`` returns it; the raw tables
+        are only read.  Returns one row per copy with the number of rows read back from it.
         """
         if check_environment(env) == PROD:
             raise ProductionRefused("refusing to snapshot into prod")
@@ -251,7 +253,8 @@ class Warehouse:
         run = snapshot.run_path(run_id)
         for name in tables:
             raw = self.spark.read.parquet(table_path(self.raw_dir, name))
-            raw.write.mode("overwrite").parquet(f"{run}/{SNAPSHOT_TABLES[name]}")
+            copy = raw if change is None else change(raw)
+            copy.write.mode("overwrite").parquet(f"{run}/{SNAPSHOT_TABLES[name]}")
         snapshot.commit(run_id)
         self._register_snapshot(env, {n: f"{run}/{SNAPSHOT_TABLES[n]}" for n in tables})
         counts = [
