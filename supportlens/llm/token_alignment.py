@@ -26,7 +26,7 @@ from supportlens.llm.shared import stored
 from supportlens.llm.shingles import pieces
 
 #: Windows that a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 #: Texts are aligned in runs of about so many bytes.
 RUN_BYTES = 1 << 19
 
@@ -127,14 +127,14 @@ class Aligner:
 
     def align(self, text: str, ids_a: list[int], ids_b: list[int]) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
         """Numbers of tokens and groups, the groups as text, the linked id pairs (packed into one
-        number each) and how often each is linked; nothing where one side's tokens don't spell
+        number each) and how often each is linked; nothing where side b's tokens don't spell
         a space and the text."""
         nothing = 0, 0, 0, "", _NOTHING, _NOTHING
         if not text:
             return nothing
         a, b = np.array(ids_a, np.int32), np.array(ids_b, np.int32)
-        plain = b" " + text.encode()
-        if not self.a.spells(ids_a, plain) or not self.b.spells(ids_b, plain):
+        # Side a has a token for every byte, so it spells any text.
+        if not self.b.spells(ids_b, b" " + text.encode()):
             return nothing
         ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
         # Candidates are ends before a token of a that begins with a space; the other side must agree.
@@ -217,7 +217,8 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     sum of the pairs' document counts over all links.
     """
     links = aligned.select("row", F.explode("links").alias("l")).select("row", "l.a", "l.b", "l.n")
-    rated = links.join(counts, ["a", "b"])
+    # The pairs grow with the corpus, so they are never sent to every executor.
+    rated = links.join(counts.hint("merge"), ["a", "b"])
     return rated.groupBy("row").agg(
         F.sum("n").alias("n_links"),
         F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
