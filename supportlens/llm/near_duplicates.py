@@ -175,14 +175,16 @@ def _by_difference(rests: DataFrame) -> DataFrame:
     """(bucket, part, size, weight, set, n, group, excess, least, common): members put together by
     differences that several groups share.
 
-    Differences that the same members have count as one, ``weight`` being their number.
+    Differences that the same members have count as one, ``weight`` being their number;
+    ``least`` is the least excess of these members.
     ``common`` is how many of a member's differences are shared by more than SMALL_BUCKET.
     """
-    parts = rests.select("bucket", "set", "n", "group", "excess", F.col("least.excess").alias("least"), F.explode("rest").alias("part"))
+    parts = rests.select("bucket", "set", "n", "group", "excess", F.explode("rest").alias("part"))
     who = [F.bit_xor(F.xxhash64(F.lit(k), "set")).alias(f"who{k}") for k in (1, 2)]
-    shared = parts.groupBy("bucket", "part").agg(F.count("*").alias("size"), F.min("group").alias("x"), F.max("group").alias("y"), *who)
-    alike = shared.where("x <> y").groupBy("bucket", "size", "who1", "who2").agg(F.min("part").alias("part"), F.count("*").alias("weight"))
-    found = stored(parts.join(alike.select("bucket", "part", "size", "weight"), ["bucket", "part"]), "by-difference")
+    ends = [F.min("group").alias("x"), F.max("group").alias("y"), F.min("excess").alias("least")]
+    shared = parts.groupBy("bucket", "part").agg(F.count("*").alias("size"), *ends, *who)
+    alike = shared.where("x <> y").groupBy("bucket", "size", "who1", "who2", "least").agg(F.min("part").alias("part"), F.count("*").alias("weight"))
+    found = stored(parts.join(alike.select("bucket", "part", "size", "weight", "least"), ["bucket", "part"]), "by-difference")
     common = found.where(F.col("size") > SMALL_BUCKET).groupBy("bucket", "set").agg(F.sum("weight").alias("common"))
     return found.join(common, ["bucket", "set"], "left").withColumn("common", F.coalesce("common", F.lit(0)))
 
@@ -204,8 +206,8 @@ def _difference_pairs(by_difference: DataFrame) -> DataFrame:
 def _still_open(by_difference: DataFrame, rests: DataFrame, groups: DataFrame) -> DataFrame:
     """Buckets of members that share a common difference, as far as they are in several groups.
 
-    A member that can't reach a link by common differences alone shares a rare one with each
-    partner, which has been seen to.
+    A member that common differences alone can't link with the least different of the others
+    is left out: it shares a rare one with each partner, which has been seen to.
     """
     common = by_difference.where(F.col("size") > SMALL_BUCKET)
     common = common.where(2 * (100 + SIMILARITY) * F.col("common") >= F.col("excess") + F.col("least"))
