@@ -10,9 +10,9 @@ documents is not expanded into pairs: all are compared with its most central
 member, which links most groups of copies at once.  What stays apart is described
 by how it differs from the shingles usual in its bucket.  Two members that are
 linked, and not both linked with the most usual one, share some of these
-differences, so members are put together anew by each difference.  No difference
-is shared by more than half of a bucket; where many still share one, the step is
-repeated.  So every two documents of a band end up linked, compared or ruled out.
+differences.  Members that share one that few have are compared.  Those that only
+common differences can link are compared in blocks, each group with the others.
+So every two documents of a band end up linked, compared or ruled out.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SIMILARITY = 75
 BANDS, BAND_VALUES = 43, 5
 #: Buckets up to this size are compared in full.
 SMALL_BUCKET = 24
+#: Shingles of the sets that a task compares with as many others at once, 8 bytes each.
+BLOCK_SHINGLES = 500_000
 #: Up to so many (id, set) keys, 16 bytes each, are sent to every executor.
 MOST_BROADCAST_KEYS = 1_000_000
 
@@ -203,20 +205,79 @@ def _difference_pairs(by_difference: DataFrame) -> DataFrame:
     return enough.select(F.col("set").alias("a"), F.col("_set").alias("b")).distinct()
 
 
-def _still_open(by_difference: DataFrame, rests: DataFrame, groups: DataFrame) -> DataFrame:
-    """Buckets of members that share a common difference, as far as they are in several groups.
+def _still_open(by_difference: DataFrame, groups: DataFrame) -> DataFrame:
+    """(bucket, set, n, group) of members that common differences may link, in buckets of several groups.
 
     A member that common differences alone can't link with the least different of the others
     is left out: it shares a rare one with each partner, which has been seen to.
     """
     common = by_difference.where(F.col("size") > SMALL_BUCKET)
     common = common.where(2 * (100 + SIMILARITY) * F.col("common") >= F.col("excess") + F.col("least"))
-    members = common.select("bucket", "set", "n", F.xxhash64("bucket", "part").alias("next"))
+    members = common.select("bucket", "set", "n").distinct()
     members = members.join(groups.toDF("set", "component"), "set", "left").withColumn("group", F.coalesce("component", "set"))
     members = stored(members.drop("component"), "members")
-    mixed = members.groupBy("next").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("next")
-    left = members.join(mixed, "next").join(rests.select("bucket", "set", "rest"), ["bucket", "set"])
-    return stored(left.select(F.col("next").alias("bucket"), "set", "n", "group", "rest"), "differences")
+    mixed = members.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("bucket")
+    return members.join(mixed, "bucket")
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """(bucket, block, set, group, single): members dealt into blocks of about BLOCK_SHINGLES.
+
+    A group that fills a block has blocks of its own, whose ``single`` is that group.
+    """
+    groups = members.groupBy("bucket", "group").agg(F.sum("n").alias("_shingles"))
+    own = groups.where(F.col("_shingles") >= BLOCK_SHINGLES).withColumnRenamed("_shingles", "_own")
+    small = groups.where(F.col("_shingles") < BLOCK_SHINGLES).groupBy("bucket").agg(F.sum("_shingles").alias("_shingles"))
+    dealt = members.join(own, ["bucket", "group"], "left").join(small, "bucket", "left")
+
+    def deal(what: str, shingles: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit("block"), what), F.ceil(F.col(shingles) / BLOCK_SHINGLES))
+
+    single = F.when(F.col("_own").isNotNull(), F.col("group"))
+    block = F.when(single.isNull(), F.xxhash64(deal("group", "_shingles"))).otherwise(F.xxhash64("group", deal("set", "_own")))
+    return dealt.select("bucket", block.alias("block"), "set", "group", single.alias("single"))
+
+
+def _compare_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between members of a bucket that are in different groups.
+
+    Blocks are compared with each other, but for those of one and the same group, so a large
+    group costs its size times the number of the others.  No pair but a link leaves a task.
+    """
+    members = stored(_blocks(members), "blocks")
+    blocks = members.select("bucket", "block", "single").distinct()
+    other = blocks.toDF("bucket", "_block", "_single")
+    pairs = blocks.join(other, "bucket").where("block <= _block and not (single is not null and single <=> _single)")
+    sides = F.when(F.col("block") == F.col("_block"), F.array("block")).otherwise(F.array("block", "_block"))
+    sides = pairs.select("bucket", F.xxhash64("bucket", "block", "_block").alias("pair"), F.posexplode(sides).alias("side", "block"))
+    rows = members.join(sides, ["bucket", "block"]).join(sets, "set").select("pair", "side", "set", "group", "shingles")
+    return rows.groupBy("pair").applyInArrow(_block_links, "a bigint, b bigint").distinct()
+
+
+def _block_links(rows: pa.Table) -> pa.Table:
+    """Links between two blocks, or within one: for each member one link with each other group."""
+    rows = rows.combine_chunks()
+    side, keys, groups = (rows.column(c).to_numpy() for c in ("side", "set", "group"))
+    lists = rows.column("shingles").combine_chunks()
+    values, ends = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    sizes = np.diff(ends)
+    theirs = np.flatnonzero(side == side.max())
+    owner = np.repeat(np.arange(len(keys)), sizes)
+    chosen = np.flatnonzero(side[owner] == side.max())
+    chosen = chosen[np.argsort(values[chosen], kind="stable")]
+    sorted_values, owner = values[chosen], owner[chosen]
+    links = [np.zeros((0, 2), np.int64)]
+    for a in np.flatnonzero(side == 0):
+        own = values[ends[a] : ends[a + 1]]
+        first, last = np.searchsorted(sorted_values, own, "left"), np.searchsorted(sorted_values, own, "right")
+        found = last - first
+        places = np.arange(found.sum()) + np.repeat(first - np.cumsum(found) + found, found)
+        both = np.bincount(owner[places], minlength=len(keys))[theirs]
+        alike = theirs[(both * 100 >= (sizes[a] + sizes[theirs] - both) * SIMILARITY) & (groups[theirs] != groups[a])]
+        alike = alike[np.unique(groups[alike], return_index=True)[1]]
+        links.append(np.column_stack([np.full(len(alike), keys[a]), keys[alike]]))
+    found = np.concatenate(links)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -260,13 +321,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     links = groups.toDF("a", "b").union(confirmed(_all_pairs(left.where(F.col("size") <= SMALL_BUCKET))))
 
     differences = _differences(left.where(F.col("size") > SMALL_BUCKET), sets)
-    while not differences.isEmpty():
+    if not differences.isEmpty():
         rests = _from_usual(differences)
         by_difference = _by_difference(rests)
         links = links.union(_usual_links(rests)).union(confirmed(_difference_pairs(by_difference)))
         groups = stored(components(links), "groups")
-        links = groups.toDF("a", "b")
-        differences = _still_open(by_difference, rests, groups)
+        links = groups.toDF("a", "b").union(_compare_blocks(_still_open(by_difference, groups), sets))
     groups = components(links)
 
     placed = first.join(groups.withColumnRenamed("id", "set"), "set", "left")

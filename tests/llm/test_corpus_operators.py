@@ -109,6 +109,22 @@ def test_near_duplicate_pairs_among_pages_that_share_most_of_their_text(spark):
     assert got == {k: k - k % 2 for k in range(280)}
 
 
+def test_near_duplicates_that_differ_in_common_sections_only(spark, monkeypatch):
+    """Pages share a text and pick eight of twenty sections; six common ones make a link."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 5000)
+    rng = random.Random(11)
+    common, sections = prose(rng, 480), [prose(rng, 40) for _ in range(20)]
+    picks = [sorted(rng.sample(range(20), 8)) for _ in range(100)]
+    words = [common + [w for k in pick for w in sections[k]] for pick in picks]
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in enumerate(words)}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(words)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()}
+    assert got == smallest_reachable(sets, linked)
+    assert 5 < len(set(got.values())) < 95
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Forty texts; 1 and 2 share a passage, 3 holds a test item with every ninth word replaced."""
