@@ -35,6 +35,7 @@ from supportlens.plans import (
     ratings,
     reports,
     service_hours,
+    staffing,
     surveys,
 )
 from supportlens.sources.store import PROD, ProductionRefused, Warehouse
@@ -387,6 +388,14 @@ def chat_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
     return messages.chat_transcripts(_sources(spark, source_dir))
 
 
+def recurring_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return messages.recurring_questions(_sources(spark, source_dir))
+
+
+def agents_needed_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staffing.agents_needed_by_hour(_sources(spark, source_dir))
+
+
 def handling_time_by_message_count_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.handling_time_by_message_count_bucket(_sources(spark, source_dir))
 

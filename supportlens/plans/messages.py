@@ -12,11 +12,14 @@ from supportlens.operators.dedupe import distinct_parts
 from supportlens.operators.percentiles import nearest_rank_percentiles
 from supportlens.operators.running import neighbours, running_sum
 from supportlens.plans.agents import MESSAGE_SLICE_SECONDS
+from supportlens.plans.kpis import real_chat_facts
 from supportlens.sources.tables import Sources
 
 #: Messages on one page of a transcript.
 PAGE_MESSAGES = 500
 
+# A letter, a mark or a digit, in any script.
+_WORD = r"[\p{L}\p{M}\p{N}]"
 _ORDER = ("created_at_utc", "conversation_part_id")
 
 
@@ -77,3 +80,24 @@ def chat_transcripts(sources: Sources, page_messages: int = PAGE_MESSAGES, slice
     )
     transcript = F.array_join(F.transform("_lines", lambda m: m["line"]), "\n").alias("transcript")
     return pages.select("conversation_id", "page_number", "message_count", "first_message_at_utc", transcript)
+
+
+def recurring_questions(sources: Sources) -> DataFrame:
+    """Opening questions that several contacts ask in the same words, with what they cost.
+
+    A chat opens with its customer's earliest comment that has a word.  Case, punctuation and
+    white space don't matter.  Chats without a contact count as chats, not as contacts.
+    """
+    parts = sources.read("chat_parts", ["author_type", "body"])
+    asked = parts.filter((normalise_label("part_type") == "comment") & (normalise_label("author_type") == "user") & F.col("body").rlike(_WORD))
+    opening = asked.groupBy("conversation_id").agg(F.min(F.struct(*_ORDER, "body"))["body"].alias("body"))
+    words = F.regexp_extract_all("body", F.lit(f"({_WORD}+)"), F.lit(1))
+    facts = real_chat_facts(sources, with_parts=False, extra_columns=["author_contact_id"])
+    chats = facts.join(opening, "conversation_id").withColumn("question", F.lower(F.array_join(words, " ")))
+    questions = chats.groupBy("question").agg(
+        F.count(F.lit(1)).alias("chat_count"),
+        F.count_distinct("author_contact_id").alias("contact_count"),
+        F.count_distinct("client_id").alias("client_count"),
+        F.avg("seconds_to_last_close").alias("avg_handling_time_seconds"),
+    )
+    return questions.filter("contact_count >= 2")
