@@ -24,6 +24,7 @@ from supportlens.operators.accounts import (
 from supportlens.operators.dedupe import distinct_chats
 from supportlens.operators.pseudonyms import without_personal_data
 from supportlens.plans import (
+    agent_scores,
     agents,
     as_written,
     comparison,
@@ -40,7 +41,7 @@ from supportlens.plans import (
 )
 from supportlens.sources.store import PROD, ProductionRefused, Warehouse
 from supportlens.sources.tables import Sources
-from supportlens.streaming import kpi_streams
+from supportlens.streaming import kpi_streams, waiting_customers
 
 # Name of the corrected daily mart in every environment's marts layer.
 DAILY_KPIS_MART = "fct_daily_kpis"
@@ -376,6 +377,10 @@ def survey_score_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return surveys.survey_score_drivers(_sources(spark, source_dir))
 
 
+def agent_score_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return agent_scores.agent_score_comparison(_sources(spark, source_dir))
+
+
 def agent_handovers(spark: SparkSession, source_dir: str) -> DataFrame:
     return agents.agent_handovers(_sources(spark, source_dir))
 
@@ -472,6 +477,12 @@ def source_anomaly_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # once every file that has arrived is processed.
 
 
+def _stream_dir(store: Warehouse, env: str, job: str) -> str:
+    """Folder of the state that belongs to one job reading one set of inputs."""
+    inputs = hashlib.sha256(store.raw_dir.encode()).hexdigest()[:16]
+    return f"{store.env_root(env)}/streams/{job}/{inputs}"
+
+
 def _stream_job(
     spark: SparkSession,
     source_dir: str,
@@ -484,9 +495,7 @@ def _stream_job(
 ) -> DataFrame:
     store = _warehouse(spark, source_dir, warehouse)
     paths = store.source_paths(env)
-    # A state belongs to one job reading one set of inputs.
-    inputs = hashlib.sha256(store.raw_dir.encode()).hexdigest()[:16]
-    state_dir = state_dir or f"{store.env_root(env)}/streams/{job}/{inputs}"
+    state_dir = state_dir or _stream_dir(store, env, job)
     return kpi_streams.run_until_caught_up(
         spark,
         paths["chats"],
@@ -566,6 +575,23 @@ def sla_breach_alerts_streaming(
     )
 
 
+def waiting_customers_streaming(
+    spark: SparkSession,
+    source_dir: str,
+    env: str = PROD,
+    warehouse: str | None = None,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Real chats in which a customer waits for an answer, kept current from the streams."""
+    store = _warehouse(spark, source_dir, warehouse)
+    paths = store.source_paths(env)
+    state_dir = state_dir or _stream_dir(store, env, "waiting_customers_streaming")
+    return waiting_customers.waiting_customers(
+        spark, paths["chats"], paths["chat_parts"], paths["accounts"], state_dir, max_files_per_trigger
+    )
+
+
 # ---------------------------------------------------------------- models
 
 

@@ -109,6 +109,17 @@ def new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}Z-{uuid.uuid4().hex[:8]}"
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write an intermediate table to the warehouse and read it back.
+
+    Work that builds on it, such as the next step of an iteration, starts from the files, also
+    after executors are lost.
+    """
+    path = f"{warehouse_dir(rows.sparkSession)}/intermediate/{new_run_id()}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _bare(path: str) -> str:
     path = re.sub(r"^file:(//)?", "", path)
     return os.path.normpath(path) + "/"

@@ -25,12 +25,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from supportlens.functions.kpi import answered_count, answered_in_time, chat_count, outside_count, ratio
 from supportlens.operators.calendar import fill_calendar
 from supportlens.plans.kpis import MART_COLUMNS, kpi_summary
-from supportlens.schemas import ACCOUNTS, CALENDAR_DAYS, CHAT_PARTS, CHATS, REQUIRED_COLUMNS
+from supportlens.schemas import ACCOUNTS, CALENDAR_DAYS, CHAT_PARTS, CHATS, OPTIONAL_COLUMNS, REQUIRED_COLUMNS
 from supportlens.sources.tables import read_source
 from supportlens.streaming.chat_state import ChatState, DayResult
 
@@ -52,13 +52,13 @@ _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStore
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 
-def _schema(source: str, columns: Iterable[str]) -> T.StructType:
-    types = REQUIRED_COLUMNS[source]
+def source_schema(source: str, columns: Iterable[str]) -> T.StructType:
+    types = REQUIRED_COLUMNS[source] | OPTIONAL_COLUMNS.get(source, {})
     return T.StructType([T.StructField(c, types[c], True) for c in columns])
 
 
-CHAT_STREAM_SCHEMA = _schema(CHATS, _STREAM_CHAT_COLUMNS)
-PART_STREAM_SCHEMA = _schema(CHAT_PARTS, _STREAM_PART_COLUMNS)
+CHAT_STREAM_SCHEMA = source_schema(CHATS, _STREAM_CHAT_COLUMNS)
+PART_STREAM_SCHEMA = source_schema(CHAT_PARTS, _STREAM_PART_COLUMNS)
 
 
 # ---------------------------------------------------------------- results per day
@@ -137,6 +137,16 @@ def changed_conversations(
     return state.filter("chat is not null").select("conversation_id", "chat.*", "first_agent_replied_at_utc")
 
 
+def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state store is on the executors' disks."""
+    before = spark.conf.get(_STATE_STORE_SETTING)
+    spark.conf.set(_STATE_STORE_SETTING, _STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_STATE_STORE_SETTING, before)
+
+
 def start_kpi_stream(
     spark: SparkSession,
     chats_path: str,
@@ -169,12 +179,7 @@ def start_kpi_stream(
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    before = spark.conf.get(_STATE_STORE_SETTING)
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_STORE)
-    try:
-        return state, writer.start()
-    finally:
-        spark.conf.set(_STATE_STORE_SETTING, before)
+    return state, start_with_state_on_disk(spark, writer)
 
 
 def read_result(state: ChatState, name: str) -> DataFrame:
