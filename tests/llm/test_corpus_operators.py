@@ -154,6 +154,23 @@ def test_contamination_in_other_case(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.equal_words) for r in found} == {(d, i, 60, 42) for d in range(3) for i in (7, 8)}
 
 
+def test_contamination_with_inserted_and_missing_words(spark):
+    """Items whose halves are longer than a mask are found with a word more or less in between."""
+    rng = random.Random(12)
+    items = [prose(rng, n) for n in (5, 8, 9, 14, 17, 20, 26, 40)]
+    docs, want = [], set()
+    for k, item in enumerate(items):
+        half = len(item) // 2
+        changed = [item] if len(item) < 20 else [item, [*item[:half], "inserted", *item[half:]], [*item[:half], *item[half + 1 :]]]
+        for words in changed:
+            want.add((len(docs), k, 30))
+            docs.append((len(docs), " ".join([*prose(rng, 30), *words, *prose(rng, 30)]) + "."))
+    docs.append((len(docs), " ".join(items[1][:7] + prose(rng, 40) + items[7][:8])))
+    tests = spark.createDataFrame([(k, " ".join(t) + "?") for k, t in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), tests).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == want
+
+
 def test_repeated_passages(planted):
     found = {r.doc_id: r for r in repeated_passages.repeated_passages(planted[0]).collect()}
     assert set(found) == {1, 2}
