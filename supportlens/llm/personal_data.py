@@ -39,6 +39,9 @@ HOST_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es
 #: How many characters before a candidate the context labeler reads.
 CONTEXT_CHARS = 30
 
+#: Pieces of a text that are counted off together; an even number, as every other piece is a match.
+PIECES = 256
+
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
@@ -55,7 +58,22 @@ def _matches(text: Column, pattern: str, accepted: Callable[[Column], Column]) -
             F.when(s["inside"] & accepted(part), F.concat(s["found"], F.array(span))).otherwise(s["found"]).alias("found"),
         )
 
-    return F.when(F.size(parts) > 1, F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(F.array().cast(_SPANS))
+    def shifted(s: Column) -> Callable[[Column], Column]:
+        return lambda f: F.struct((f["start"] + s["at"]).alias("start"), (f["end"] + s["at"]).alias("end"), f["value"].alias("value"), f["before"].alias("before"))
+
+    def join(s: Column, block: Column) -> Column:
+        found = F.concat(s["found"], F.array(F.transform(block["found"], shifted(s))))
+        return F.struct((s["at"] + block["at"]).alias("at"), found.alias("found"))
+
+    def located(parts: Column) -> Column:
+        """Each step copies the finds before it, so they are gathered in blocks, which are then joined."""
+        blocks = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(PIECES)), lambda k: F.slice(parts, k, PIECES))
+        blocks = F.transform(blocks, lambda block: F.aggregate(block, start, step))
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("found"))
+        return F.aggregate(blocks, none, join, lambda s: F.flatten(s["found"]))
+
+    # As an element of a list the pieces are made once, not for every block.
+    return F.when(F.size(parts) > 1, F.transform(F.array(parts), located)[0]).otherwise(F.array().cast(_SPANS))
 
 
 def _digits(value: Column) -> Column:
@@ -169,25 +187,29 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     def clean(frame: DataFrame) -> DataFrame:
         return frame.withColumn("_text", F.replace(F.coalesce(F.col(text), F.lit("")), F.lit(_MARK), F.lit(_OTHER)))
 
-    # The candidates' votes have three values each: 27 patterns at most.
-    votes = clean(docs.select(text)).select(F.explode(_candidates(F.col("_text"))).alias("c")).groupBy("c.votes").count().collect()
-    patterns = sorted((tuple(v), n) for v, n in votes)
-    labels = estimate_labels(patterns)
-    constant, *weights = fit_classifier([(v, labels[v], n) for v, n in patterns])
     order = {kind: k for k, kind in enumerate([*PATTERNS, *CANDIDATES])}
 
     def span(kind: str):
         return lambda s: F.struct(s["start"].alias("start"), F.lit(order[kind]).alias("order"), s["end"].alias("end"), F.lit(kind).alias("kind"))
 
+    def apart(c: Column) -> Column:
+        return ~F.exists("_strict", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
+
     strict = F.concat(*[F.transform(spans, span(kind)) for kind, spans in strict_spans(F.col("_text")).items()])
+    # Parts of certain finds would teach the classifier to refuse what looks like them.
+    open_texts = clean(docs.select(text)).withColumn("_loose", _candidates(F.col("_text"))).where(F.size("_loose") > 0)
+    loose = open_texts.withColumn("_strict", strict).select(F.explode(F.filter("_loose", apart)).alias("c"))
+    # The candidates' votes have three values each: 27 patterns at most.
+    votes = loose.groupBy("c.votes").count().collect()
+    patterns = sorted((tuple(v), n) for v, n in votes)
+    labels = estimate_labels(patterns)
+    constant, *weights = fit_classifier([(v, labels[v], n) for v, n in patterns])
+
     found = clean(docs).withColumn("_strict", strict)
     if patterns:
         def likely(c: Column) -> Column:
             return sum((c["votes"][k] * w for k, w in enumerate(weights)), F.lit(constant)) > 0
 
-        def apart(c: Column) -> Column:
-            return ~F.exists("_strict", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-
         number = F.create_map(*[F.lit(x) for kind in CANDIDATES for x in (kind, order[kind])])
         loose = F.transform(
             F.filter(_candidates(F.col("_text")), lambda c: likely(c) & apart(c)),
