@@ -1,24 +1,18 @@
 """A live list of the chats in which a customer waits for an agent's answer.
 
-Spark keeps a row of state per conversation: when it was last answered and closed, and the
-customer's messages since then.  An answer removes the messages before it, so the state holds
-what is open now and not the history, and a message that is delivered again, or long after its
-answer, changes nothing.  Each batch appends the conversations it touched to ``changes/``; the
-newest row of each is its current state.  A batch that is repeated after a stop appends equal
-rows, which do no harm.
+Spark keeps a row of state per conversation: its chat, when it was last answered, and when each
+customer's message was written, so a message that is delivered again, or long after its answer,
+changes nothing.  Each batch appends the conversations it touched to ``changes/``; the newest
+row of each is its current state.  A batch that is repeated after a stop appends equal rows,
+which do no harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from supportlens.functions.text import normalise_label
-from supportlens.functions.time import epoch_micro
 from supportlens.operators.accounts import exclude_test_accounts
 from supportlens.schemas import ACCOUNTS, CHAT_PARTS, CHATS
 from supportlens.sources.tables import read_source
@@ -27,36 +21,7 @@ from supportlens.streaming.kpi_streams import source_schema, start_with_state_on
 _CHAT_COLUMNS = ("conversation_id", "client_id", "agent_assignee_id", "last_closed_at_utc")
 _MESSAGE_COLUMNS = ("conversation_id", "conversation_part_id", "created_at_utc", "part_type", "author_type")
 
-# Before any message: the close of a chat that was never closed.
-_NEVER = -(1 << 63)
-
-# Ids that can be NULL travel as text: pandas would turn them into inexact floats.
-_CHANGE = "conversation_id bigint, client_id string, agent_assignee_id string, since bigint, unanswered_count bigint"
-_STATE = """client_id string, agent_assignee_id string, closed_at bigint, answered_at bigint, answered_part bigint,
-    waiting_at array<bigint>, waiting_part array<bigint>"""
-
-
-def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take a conversation's new rows into its state and report how it stands."""
-    client = agent = None
-    closed, answered, waiting = _NEVER, (_NEVER, _NEVER), set()
-    if state.exists:
-        client, agent, closed, *last, at, part = state.get
-        answered, waiting = tuple(last), set(zip(at, part, strict=True))
-    for batch in batches:
-        for kind, *moment, own_client, own_agent in batch[["kind", "at", "part", "client_id", "agent_assignee_id"]].itertuples(index=False, name=None):
-            if kind == "chat":
-                client, agent, closed = own_client, own_agent, max(closed, moment[0])
-            elif kind == "admin":
-                answered = max(answered, tuple(moment))
-            else:
-                waiting.add(tuple(moment))
-        waiting = {m for m in waiting if m > answered and m[0] > closed}
-    open_messages = sorted(waiting)
-    at, part = [m[0] for m in open_messages], [m[1] for m in open_messages]
-    state.update((client, agent, closed, *answered, at, part))
-    columns = [name.split()[0] for name in _CHANGE.split(", ")]
-    yield pd.DataFrame([(key[0], client, agent, at[0] if at else 0, len(at))], columns=columns)
+_CHANGE = "conversation_id bigint, client_id bigint, agent_assignee_id bigint, waiting_since_utc timestamp_ntz, unanswered_count bigint"
 
 
 def changed_chats(spark: SparkSession, chats_path: str, parts_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,19 +33,24 @@ def changed_chats(spark: SparkSession, chats_path: str, parts_path: str, max_fil
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(path)
 
-    chats = files(chats_path, CHATS, _CHAT_COLUMNS).select(
-        "conversation_id",
-        F.lit("chat").alias("kind"),
-        F.coalesce(epoch_micro("last_closed_at_utc"), F.lit(_NEVER)).alias("at"),
-        F.lit(0).cast("bigint").alias("part"),
-        F.col("client_id").cast("string"),
-        F.col("agent_assignee_id").cast("string"),
-    )
+    chats = files(chats_path, CHATS, _CHAT_COLUMNS).select("conversation_id", F.struct(*_CHAT_COLUMNS[1:]).alias("chat"))
     author = normalise_label("author_type")
     comments = files(parts_path, CHAT_PARTS, _MESSAGE_COLUMNS).filter((normalise_label("part_type") == "comment") & author.isin("user", "admin"))
-    unknown = F.lit(None).cast("string")
-    messages = comments.select("conversation_id", author, epoch_micro("created_at_utc"), "conversation_part_id", unknown, unknown)
-    return chats.union(messages).groupBy("conversation_id").applyInPandasWithState(_fold, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
+    moment = F.struct(F.col("created_at_utc").alias("at"), F.col("conversation_part_id").alias("part"))
+    messages = comments.select("conversation_id", F.when(author == "admin", moment).alias("answer"), F.when(author == "user", moment).alias("message"))
+    rows = chats.unionByName(messages, allowMissingColumns=True)
+    # Copies of a chat are identical, so the largest is any of them.
+    state = rows.groupBy("conversation_id").agg(
+        F.max("chat").alias("chat"), F.max("answer").alias("answered"), F.collect_set("message").alias("messages")
+    )
+    closed = F.col("chat.last_closed_at_utc")
+
+    def is_open(message: Column) -> Column:
+        return (F.col("answered").isNull() | (message > F.col("answered"))) & (closed.isNull() | (message["at"] > closed))
+
+    waiting = state.withColumn("messages", F.filter("messages", is_open))
+    since, count = F.array_min("messages")["at"], F.size("messages").cast("bigint")
+    return waiting.select("conversation_id", "chat.client_id", "chat.agent_assignee_id", since.alias("waiting_since_utc"), count.alias("unanswered_count"))
 
 
 def waiting_customers(
@@ -99,14 +69,8 @@ def waiting_customers(
     query.awaitTermination()
 
     rows = spark.read.schema(f"{_CHANGE}, batch_id bigint").parquet(changes)
-    latest = rows.groupBy("conversation_id").agg(F.max_by(F.struct("client_id", "agent_assignee_id", "since", "unanswered_count"), "batch_id").alias("chat"))
-    seconds = (F.col("since").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
-    waiting = latest.select("conversation_id", "chat.*").filter("unanswered_count > 0").select(
-        "conversation_id",
-        F.col("client_id").cast("bigint"),
-        F.col("agent_assignee_id").cast("bigint"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).alias("waiting_since_utc"),
-        "unanswered_count",
-    )
+    columns = ("client_id", "agent_assignee_id", "waiting_since_utc", "unanswered_count")
+    latest = rows.groupBy("conversation_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("chat"))
+    waiting = latest.select("conversation_id", "chat.*").filter("unanswered_count > 0")
     accounts = read_source(spark, accounts_path, ACCOUNTS)
-    return exclude_test_accounts(waiting, accounts).select("conversation_id", "client_id", "agent_assignee_id", "waiting_since_utc", "unanswered_count")
+    return exclude_test_accounts(waiting, accounts).select("conversation_id", *columns)

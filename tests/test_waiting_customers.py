@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from supportlens import jobs
+from supportlens.streaming.waiting_customers import changed_chats
 from table_writer import write_tables
 
 START = dt.datetime(2024, 1, 1, 0, 0, 0, 250)
@@ -46,3 +47,11 @@ def test_late_answers_closes_and_repeated_messages(spark, scratch):
     want = [(1, 1, 2**62 + 1, _at(3), 1), (3, 1, None, _at(6), 1), (5, 1, None, _at(1), 1)]
     assert waiting() == want
     assert waiting() == want
+
+
+def test_conversations_are_followed_without_a_python_call_for_each(spark, scratch):
+    write_tables(spark, scratch, chats=[{"conversation_id": 1, "created_at_utc": START}], chat_parts=[_message(1, 1, 1, "user")])
+    changed = changed_chats(spark, f"{scratch}/chats.parquet", f"{scratch}/chat_parts.parquet")
+    plan = changed._jdf.queryExecution().analyzed().toString()
+    assert changed.isStreaming and "Aggregate" in plan
+    assert "Pandas" not in plan and "Python" not in plan
