@@ -1,14 +1,17 @@
 """Scores of texts by a masked language model over words.
 
-A small network predicts every word from the two words on either side.  Its
-vocabulary are classes of hashed words by their frequency in the corpus; within
-its class a word has its share of the class's count.  Each task trains on its
-own part of the corpus; their networks are averaged.
+A small network gives each word of a text its probability from the two words on
+either side.  The most frequent words of the corpus are told apart, each with
+weights of its own; rarer ones share those of a class by their hash, in which all
+count alike.  A word's probability is that of the turns on its way through a
+Huffman tree of words, so all words compete and yet few weights are read for each.
+Each task trains on its own part of the corpus; their networks are averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,91 +20,193 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supportlens.llm import shingles
+from supportlens.llm.shared import stored
 
-#: Words are told apart by a hash of so many bits.
-WORD_BITS = 16
-#: Classes; the most frequent words have one each, the others share the rest evenly.
-CLASSES, OWN_CLASSES = 64, 40
-#: Places of the words that predict one, and the network's hidden units.
+#: Words with weights of their own, and bits of the hash that tells the classes of others.
+KNOWN, CLASS_BITS = 50_000, 14
+#: Places of the words that predict one, and the network's hidden units, of which the first is always 1.
 PLACES, HIDDEN = (-2, -1, 1, 2), 16
-BATCH, RATE = 4096, 0.005
+REACH = max(PLACES)
+BATCH, RATE = 4096, 0.2
+#: The nodes of the tree that most words pass, which are computed for all words at once.
+TOP = 48
 
 
 class Vocabulary(NamedTuple):
-    """By hashed word: its class, and the log of its share of the class."""
-
-    group: np.ndarray
-    log_share: np.ndarray
+    """Known words' hashes in order; ids are places in them, then come the classes.
 
+    ``log_share`` is a word's share of its id.  A word's way through the tree is a turn, 1 or
+    -1, at each node: those at the last TOP nodes are in ``top``, 0 where it doesn't pass, and
+    from ``starts`` of its id on, ``nodes`` and ``turns`` hold the others.
+    """
 
-def vocabulary(counts: np.ndarray) -> Vocabulary:
-    """Deal hashed words into classes.  A word never met counts as met once."""
-    counts = np.maximum(counts, 1).astype(np.float64)
-    order = np.argsort(-counts, kind="stable")
-    group = np.empty(len(counts), np.int64)
-    group[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES)
-    rest = order[OWN_CLASSES:]
-    before = np.cumsum(counts[rest]) - counts[rest]
-    group[rest] = OWN_CLASSES + (before / counts[rest].sum() * (CLASSES - OWN_CLASSES)).astype(np.int64)
-    return Vocabulary(group, np.log(counts / np.bincount(group, counts, CLASSES)[group]).astype(np.float32))
+    words: np.ndarray
+    log_share: np.ndarray
+    top: np.ndarray
+    starts: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+    #: By node, the log of how much more often words take the turn 1.
+    odds: np.ndarray
+
+    def ids(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return _class(words)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, at, len(self.words) + _class(words))
+
+
+def _class(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
+
+
+def vocabulary(words: np.ndarray, counts: np.ndarray, class_counts: np.ndarray, class_words: np.ndarray) -> Vocabulary:
+    """Place known words and classes in a tree by how often they occur.  ``class_words`` is
+    the number of different words in each class; a word never met counts as one more."""
+    order = np.argsort(words)
+    counts = np.concatenate([counts[order], class_counts]).tolist()
+    n = len(counts)
+    parent, turn, odds = np.zeros(2 * n - 1, np.int64), np.ones(2 * n - 1, np.int8), np.zeros(n - 1)
+    heap = [(count, k) for k, count in enumerate(counts)]
+    heapq.heapify(heap)
+    for node in range(n - 1):
+        (less, a), (more, b) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[[a, b]], turn[a], odds[node] = n + node, -1, np.log((more + 0.5) / (less + 0.5))
+        heapq.heappush(heap, (less + more, n + node))
+    leaf, at, steps = np.arange(n), np.arange(n), []
+    while len(leaf):
+        steps.append((leaf, parent[at] - n, turn[at]))
+        above = parent[at] < 2 * n - 2
+        leaf, at = leaf[above], parent[at][above]
+    leaf, nodes, turns = (np.concatenate(column) for column in zip(*steps, strict=True))
+    # Nodes are made from the rarest to the root.
+    is_top = nodes >= n - 1 - TOP
+    top = np.zeros((n, TOP), np.int8)
+    top[leaf[is_top], nodes[is_top] - (n - 1 - TOP)] = turns[is_top]
+    leaf, nodes, turns = leaf[~is_top], nodes[~is_top], turns[~is_top]
+    order_of_leaves = np.argsort(leaf, kind="stable")
+    starts = np.concatenate([[0], np.cumsum(np.bincount(leaf, minlength=n))])
+    log_share = np.concatenate([np.zeros(len(words)), -np.log(class_words + 1)])
+    return Vocabulary(words[order], log_share, top, starts, nodes[order_of_leaves].astype(np.int32), turns[order_of_leaves], odds)
 
 
 class Network:
-    """Predicts a word's class from the classes around it; class CLASSES stands beyond a text's ends."""
+    """Predicts words from those around them; the id after the last stands beyond a text's ends.
 
-    def __init__(self, weights: np.ndarray | None = None):
-        shapes = [(len(PLACES) * (CLASSES + 1), HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
-        ends = np.cumsum([int(np.prod(s)) for s in shapes])
+    The rows of ``weights`` belong to the words around, the places, and the nodes of the tree.
+    """
+
+    def __init__(self, known: Vocabulary, weights: np.ndarray | None = None):
+        self.known, n = known, len(known.log_share)
         if weights is None:
-            weights = np.random.default_rng(7).standard_normal(ends[-1]) * 0.1
-        self.weights = np.array(weights, np.float32)
-        self.parts = [p.reshape(s) for p, s in zip(np.split(self.weights, ends[:-1]), shapes, strict=True)]
-        self.moments = np.zeros((2, len(self.weights)), np.float32)
-        self.steps = 0
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden units and log-probabilities of the classes, for rows of classes around a word."""
-        table, bias, out, out_bias = self.parts
-        hidden = bias + table[around[:, 0]]
-        for k in range(1, len(PLACES)):
-            hidden += table[around[:, k]]
-        np.tanh(hidden, out=hidden)
-        logits = hidden @ out + out_bias
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return hidden, logits
-
-    def learn(self, around: np.ndarray, target: np.ndarray) -> None:
-        """One step of Adam towards the targets."""
-        hidden, logits = self.forward(around)
-        error = np.exp(logits)
-        error[np.arange(len(target)), target] -= 1
-        error /= len(target)
-        back = (error @ self.parts[2].T) * (1 - hidden * hidden)
-        places, units, rows = np.ascontiguousarray(around.T), back.T.astype(np.float64), len(self.parts[0])
-        table = np.stack([sum(np.bincount(place, unit, rows) for place in places) for unit in units], axis=1)
-        slope = np.concatenate([table.ravel(), back.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)]).astype(np.float32)
-        self.steps += 1
-        self.moments[0] += 0.1 * (slope - self.moments[0])
-        self.moments[1] += 0.01 * (slope * slope - self.moments[1])
-        mean, spread = self.moments[0] / (1 - 0.9**self.steps), self.moments[1] / (1 - 0.99**self.steps)
-        self.weights -= RATE * mean / (np.sqrt(spread) + 1e-8)
-
-
-def _hashed_words(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+            weights = np.zeros((2 * n + len(PLACES), HIDDEN), np.float32)
+            weights[: n + 1] = np.random.default_rng(7).standard_normal((n + 1, HIDDEN)) * 0.3
+            weights[n + 1 : n + 1 + len(PLACES)] = np.random.default_rng(8).standard_normal((len(PLACES), HIDDEN))
+            weights[n + 1 + len(PLACES) :, 0] = known.odds
+        self.weights = weights
+        self.words, self.places, self.tree = np.split(weights, [n + 1, n + 1 + len(PLACES)])
+
+    def hidden(self, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The window's words; then for those within REACH of neither end, which are words, and the hidden units."""
+        words, is_word = self.words.take(window, axis=0), window[REACH:-REACH] < len(self.words) - 1
+        hidden = np.tanh(sum(words[_beside(p, len(is_word))] * place for p, place in zip(PLACES, self.places, strict=True)))
+        hidden[:, 0] = 1
+        return words, is_word, hidden[is_word]
+
+    def ways(self, hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The turns to the targets at the top nodes, and how much less likely than the other turn each
+        is; then for all further steps the node and its weights, the turn, its target, and the same;
+        and where the steps of each target start, and how many it has."""
+        top = self.known.top.take(target, axis=0).astype(np.float32)
+        lengths = self.known.starts[target + 1] - self.known.starts[target]
+        first = np.cumsum(lengths) - lengths
+        at = np.arange(lengths.sum()) + np.repeat(self.known.starts[target] - first, lengths)
+        node, turn, owner = self.known.nodes.take(at), self.known.turns.take(at), np.repeat(np.arange(len(target)), lengths)
+        weights = self.tree.take(node, axis=0)
+        lean = np.einsum("ij,ij->i", hidden.take(owner, axis=0), weights) * turn
+        return top, _against((hidden @ self.tree[-TOP:].T) * top), node, weights, turn, owner, _against(lean), first, lengths
+
+    def log_probability(self, window: np.ndarray) -> np.ndarray:
+        """Of each word that is within REACH of neither end of the window."""
+        _, is_word, hidden = self.hidden(window)
+        top, against, _, _, _, owner, further, _, _ = self.ways(hidden, window[REACH:-REACH][is_word])
+        total = np.log(1 + against * np.abs(top)).sum(axis=1)
+        return -total - np.bincount(owner, np.log(1 + further), len(total))
+
+
+def _beside(place: int, n: int) -> slice:
+    return slice(REACH + place, REACH + place + n)
+
+
+def _against(lean: np.ndarray) -> np.ndarray:
+    return np.exp(np.minimum(-lean, np.float32(80)))
+
+
+class Training:
+    """Fits a network by steps that get smaller for weights that have moved much (AdaGrad)."""
+
+    def __init__(self, known: Vocabulary):
+        self.network = Network(known)
+        self.moved = np.ones_like(self.network.weights)
+        #: How often each row of the weights was used.
+        self.used = np.zeros(len(self.moved), np.int64)
+
+    def learn(self, window: np.ndarray) -> None:
+        network = self.network
+        words, is_word, hidden = network.hidden(window)
+        top, against, node, weights, turn, owner, further, first, lengths = network.ways(hidden, window[REACH:-REACH][is_word])
+        top_error, error = top * (against / (1 + against)), turn * (further / (1 + further))
+        back = top_error @ network.tree[-TOP:]
+        if len(node):
+            back[lengths > 0] += np.add.reduceat(error[:, None] * weights, first[lengths > 0])
+        slope = np.zeros((len(is_word), HIDDEN), np.float32)
+        slope[is_word] = back * (1 - hidden * hidden)
+
+        around, places = np.zeros_like(words), np.zeros_like(network.places)
+        for k, p in enumerate(PLACES):
+            beside = _beside(p, len(is_word))
+            around[beside] += slope * network.places[k]
+            places[k] = np.einsum("ij,ij->j", slope, words[beside])
+        n = len(network.words)
+        self._move(slice(len(self.used) - TOP, None), top_error.T @ hidden, np.count_nonzero(top, axis=0))
+        self._move(slice(n, n + len(PLACES)), places, len(hidden))
+        self._move(*_summed(window, around.T))
+        if len(node):
+            rows, *sums = _summed(node, (error * unit.take(owner) for unit in np.ascontiguousarray(hidden.T)))
+            self._move(n + len(PLACES) + rows, *sums)
+
+    def _move(self, rows: np.ndarray | slice, slope: np.ndarray, used: np.ndarray | int) -> None:
+        self.used[rows] += used
+        moved = self.moved[rows] + slope * slope
+        self.moved[rows] = moved
+        self.network.weights[rows] += RATE * slope / np.sqrt(moved)
+
+
+def _summed(rows: np.ndarray, slopes: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different rows, the sums of their slopes, which are given by hidden unit, and how often each occurs."""
+    used = np.bincount(rows)
+    found = np.flatnonzero(used)
+    place = np.zeros(len(used), np.int64)
+    place[found] = np.arange(len(found))
+    place = place[rows]
+    return found, np.stack([np.bincount(place, s, len(found)) for s in slopes], axis=1).astype(np.float32), used[found]
+
+
+def _hashed_words(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         for piece in shingles.pieces(batch, text):
-            words, starts = shingles.word_hashes(*shingles.text_bytes(piece.column(text)))
-            yield piece, (words >> np.uint64(64 - WORD_BITS)).astype(np.int64), starts
+            yield shingles.word_hashes(*shingles.text_bytes(piece.column(text)))
 
 
-def _surroundings(groups: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each word, the table rows of the classes around it."""
-    reach = max(PLACES)
+def _windows(ids: np.ndarray, starts: np.ndarray, beyond: int) -> Iterator[np.ndarray]:
+    """The texts' words with REACH times ``beyond`` around each text, in pieces that overlap by what their ends need."""
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    at = np.arange(len(groups)) + reach * (text + 1)
-    padded = np.full(len(groups) + reach * len(starts), CLASSES)
-    padded[at] = groups
-    return np.stack([padded[at + p] + k * (CLASSES + 1) for k, p in enumerate(PLACES)], axis=1)
+    padded = np.full(len(ids) + REACH * len(starts), beyond)
+    padded[np.arange(len(ids)) + REACH * (text + 1)] = ids
+    for k in range(0, len(padded) - 2 * REACH, BATCH):
+        window = padded[k : k + BATCH + 2 * REACH]
+        if (window[REACH:-REACH] != beyond).any():
+            yield window
 
 
 class WordModel(NamedTuple):
@@ -109,45 +214,51 @@ class WordModel(NamedTuple):
     weights: np.ndarray
 
 
+def _vocabulary_of(texts: DataFrame) -> Vocabulary:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _ in _hashed_words(batches, 0):
+            met, n = np.unique(words, return_counts=True)
+            yield pa.record_batch([pa.array(met.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    counts = stored(texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    known = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()
+    words, n = known["word"].to_numpy().view(np.uint64), known["n"].to_numpy()
+    classes = counts.groupBy(F.shiftrightunsigned("word", 64 - CLASS_BITS).alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
+    classes = classes.toArrow()
+    totals = np.zeros((2, 1 << CLASS_BITS), np.int64)
+    totals[:, classes["class"].to_numpy()] = classes["n"].to_numpy(), classes["words"].to_numpy()
+    # What is left of the classes without the known words.
+    np.subtract.at(totals[0], _class(words), n)
+    np.subtract.at(totals[1], _class(words), 1)
+    return vocabulary(words, n, *totals)
+
+
 def train(docs: DataFrame, text: str = "text") -> WordModel:
     """Learn from every word of every text.
 
-    Gathers the counts of all hashed words, then one network from each task,
-    weighted by its words; both have a fixed size, whatever the corpus.
+    Gathers the known words, the classes' counts and the averaged weights, whose
+    size does not depend on the corpus.  A row of weights is averaged over the tasks
+    by how often each used it.
     """
     texts = docs.select(text)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << WORD_BITS, np.int64)
-        for _, words, _ in _hashed_words(batches, 0):
-            total += np.bincount(words, minlength=len(total))
-        met = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(met), pa.array(total[met])], names=["word", "n"])
-
-    counts = np.zeros(1 << WORD_BITS, np.int64)
-    for word, n in texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n")).collect():
-        counts[word] = n
-    words_known = vocabulary(counts)
+    known = _vocabulary_of(texts)
+    units = [f"u{k}" for k in range(HIDDEN)]
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = Network(), 0
-        for _, words, starts in _hashed_words(batches, 0):
-            target = words_known.group[words]
-            around = _surroundings(target, starts)
-            for k in range(0, len(target), BATCH):
-                network.learn(around[k : k + BATCH], target[k : k + BATCH])
-            seen += len(target)
-        if seen:
-            share = (network.weights.astype(np.float64) * seen).tobytes()
-            yield pa.record_batch([pa.array([share], pa.binary()), pa.array([seen])], names=["weights", "n"])
-
-    parts = texts.mapInArrow(fit, "weights binary, n bigint").rdd.map(lambda r: (np.frombuffer(r[0]), r[1]))
-    weights, seen = parts.treeAggregate((0.0, 0), _add, _add)
-    return WordModel(words_known, weights / seen if seen else Network().weights)
-
-
-def _add(a: tuple, b: tuple) -> tuple:
-    return a[0] + b[0], a[1] + b[1]
+        training = Training(known)
+        for words, starts in _hashed_words(batches, 0):
+            for window in _windows(known.ids(words), starts, len(known.log_share)):
+                training.learn(window)
+        rows = np.flatnonzero(training.used)
+        used = training.used[rows]
+        sums = training.network.weights[rows].astype(np.float64) * used[:, None]
+        yield pa.record_batch([pa.array(rows), pa.array(used), *map(pa.array, sums.T)], names=["row", "used", *units])
+
+    parts = texts.mapInArrow(fit, ", ".join(["row bigint, used bigint", *(f"{u} double" for u in units)]))
+    sums = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("used", *units)]).toArrow()
+    weights = Network(known).weights
+    weights[sums["row"].to_numpy()] = np.stack([sums[u].to_numpy() for u in units], axis=1) / sums["used"].to_numpy()[:, None]
+    return WordModel(known, weights)
 
 
 def score_texts(docs: DataFrame, model: WordModel, text: str = "text") -> DataFrame:
@@ -158,14 +269,11 @@ def score_texts(docs: DataFrame, model: WordModel, text: str = "text") -> DataFr
 
     @F.arrow_udf("n bigint, score double")
     def score(texts: pa.Array) -> pa.Array:
-        network, (group, log_share), n, total = Network(model.weights), model.vocabulary, [], []
-        for _, words, starts in _hashed_words([pa.record_batch([texts], names=["text"])], 0):
-            target = group[words]
-            around, value = _surroundings(target, starts), log_share[words].astype(np.float64)
-            for k in range(0, len(target), BATCH):
-                part = target[k : k + BATCH]
-                value[k : k + BATCH] += network.forward(around[k : k + BATCH])[1][np.arange(len(part)), part]
-            sums = np.concatenate([[0.0], np.cumsum(value)])
+        known, network, n, total = model.vocabulary, Network(*model), [], []
+        for words, starts in _hashed_words([pa.record_batch([texts], names=["text"])], 0):
+            ids = known.ids(words)
+            value = np.concatenate([np.zeros(0), *map(network.log_probability, _windows(ids, starts, len(known.log_share)))])
+            sums = np.concatenate([[0.0], np.cumsum(value + known.log_share[ids])])
             n.append(np.diff(starts))
             total.append(sums[starts[1:]] - sums[starts[:-1]])
         columns = [pa.array(np.concatenate(n).astype(np.int64)), pa.array(np.concatenate(total))]

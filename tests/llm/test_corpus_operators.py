@@ -202,6 +202,19 @@ def test_word_model_prefers_order(spark):
     assert scores[0] > scores[98] + 1 and scores[99] is None
 
 
+def test_word_model_tells_words_of_one_frequency_apart(spark):
+    """Made-up texts of word pairs: 2000 words, all as frequent, each always followed by its partner."""
+    rng = random.Random(3)
+
+    def text(partner: int) -> str:
+        return " ".join(f"a{k} b{(k + partner) % 1000}" for k in rng.sample(range(1000), 200))
+
+    corpus = spark.createDataFrame([(k, text(0)) for k in range(3000)], "doc_id long, text string").coalesce(2)
+    tried = spark.createDataFrame([(0, text(0)), (1, text(1)), (2, text(500))], "doc_id long, text string")
+    scores = {r.doc_id: r.mean_log_likelihood for r in word_model.score_texts(tried, word_model.train(corpus)).collect()}
+    assert scores[0] > max(scores[1], scores[2]) + 1
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(k, " ".join(prose(rng, 40) + (rng.sample(["zork", "blarg", "fnord"], 2) if k % 4 == 0 else [])), int(k % 4 == 0)) for k in range(400)]
