@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supportlens.llm import shingles
@@ -110,10 +110,10 @@ def _buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _centres(buckets: DataFrame) -> DataFrame:
-    """Each bucket's member that shares bands with most others: (band, centre, centre_n)."""
+    """Each bucket's member that shares bands with most others: (band, centre, centre_n, weight)."""
     weight = buckets.groupBy("set").agg(F.sum("size").alias("weight"))
     ranked = buckets.join(weight, "set").groupBy("band").agg(F.max(F.struct("weight", "set", "n")).alias("m"))
-    return ranked.select("band", F.col("m.set").alias("centre"), F.col("m.n").alias("centre_n"))
+    return ranked.select("band", F.col("m.set").alias("centre"), F.col("m.n").alias("centre_n"), F.col("m.weight").alias("weight"))
 
 
 def _alike_in_size(a: str, b: str) -> Column:
@@ -132,10 +132,21 @@ def _all_pairs(buckets: DataFrame) -> DataFrame:
     return pairs.select(F.col("set").alias("a"), F.col("_set").alias("b")).distinct()
 
 
+def _gathered(centred: DataFrame) -> DataFrame:
+    """(bucket, set, n, group): each member once for all buckets that belong together.
+
+    Buckets of one centre become one, and join the bucket of the weightiest centre that
+    their own centre shares a band with.  So a group of copies, whose members share ever
+    other bands, is not gone through once for each of these bands.
+    """
+    above = centred.groupBy(F.col("set").alias("centre")).agg(F.max(F.struct("weight", "centre")).alias("above"))
+    members = centred.select("centre", "set", "n", "group").distinct()
+    return members.join(above, "centre").select(F.col("above.centre").alias("bucket"), "set", "n", "group").distinct()
+
+
 def _differences(centred: DataFrame, sets: DataFrame) -> DataFrame:
-    """(bucket, set, n, group, rest): the shingles that either a member or its centre has, but
-    not both.  Buckets of one centre become one."""
-    members = centred.select(F.col("centre").alias("bucket"), "set", "n", "group").distinct()
+    """(bucket, set, n, group, rest): the shingles that either a member or its bucket's centre has, but not both."""
+    members = _gathered(centred)
     theirs = sets.select(F.col("set").alias("bucket"), F.col("shingles").alias("_theirs"))
     both = members.join(sets, "set").join(theirs, "bucket")
     return stored(both.select("bucket", "set", "n", "group", _either("shingles", "_theirs").alias("rest")), "differences")
@@ -186,9 +197,9 @@ def _by_difference(rests: DataFrame) -> DataFrame:
     ends = [F.min("group").alias("x"), F.max("group").alias("y"), F.min("excess").alias("least")]
     shared = parts.groupBy("bucket", "part").agg(F.count("*").alias("size"), *ends, *who)
     alike = shared.where("x <> y").groupBy("bucket", "size", "who1", "who2", "least").agg(F.min("part").alias("part"), F.count("*").alias("weight"))
-    found = stored(parts.join(alike.select("bucket", "part", "size", "weight", "least"), ["bucket", "part"]), "by-difference")
-    common = found.where(F.col("size") > SMALL_BUCKET).groupBy("bucket", "set").agg(F.sum("weight").alias("common"))
-    return found.join(common, ["bucket", "set"], "left").withColumn("common", F.coalesce("common", F.lit(0)))
+    found = parts.join(alike.select("bucket", "part", "size", "weight", "least"), ["bucket", "part"])
+    common = F.sum(F.when(F.col("size") > SMALL_BUCKET, F.col("weight")).otherwise(0)).over(Window.partitionBy("bucket", "set"))
+    return stored(found.withColumn("common", common), "by-difference")
 
 
 def _difference_pairs(by_difference: DataFrame) -> DataFrame:

@@ -125,6 +125,26 @@ def test_near_duplicates_that_differ_in_common_sections_only(spark, monkeypatch)
     assert 5 < len(set(got.values())) < 95
 
 
+def test_near_duplicates_go_through_a_large_group_once(spark, monkeypatch):
+    """Copies that differ here and there share many bands, in ever other company."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
+    rng, members, stored = random.Random(12), [], near_duplicates.stored
+
+    def counted(frame, name):
+        frame = stored(frame, name)
+        if name == "differences":
+            members.append(frame.count())
+        return frame
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    base, other, texts = prose(rng, 150), prose(rng, 150), []
+    for _ in range(300):
+        changed = set(rng.sample(range(150), rng.randint(2, 9)))
+        texts.append(" ".join(other[k] if k in changed else word for k, word in enumerate(base)))
+    near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert 100 < max(members) < 1.5 * len(texts)
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Forty texts; 1 and 2 share a passage, 3 holds a test item with every ninth word replaced."""
