@@ -23,6 +23,8 @@ from supportlens.llm.shared import stored
 LEAST_WORDS, ANCHOR_WORDS = 50, 15
 #: Places for an anchor in LEAST_WORDS words.
 _PLACES = LEAST_WORDS - ANCHOR_WORDS + 1
+#: Bits to mark rows by their hash, 8 MB in all; past some ten million marked rows they tell fewer apart.
+ROW_BITS = 1 << 26
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -63,8 +65,8 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, start, end, digest) of all LEAST_WORDS words in a row that hold one of the
-    text's given anchors; start and end count code points."""
+    """(id, start, length, digest) of all LEAST_WORDS words in a row that hold one of the
+    text's given anchors; start and length count code points."""
     for batch in batches:
         for piece in shingles.pieces(batch, 1):
             data, starts = shingles.text_bytes(piece.column(1))
@@ -81,9 +83,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begins, ends = begin[first], end[first + LEAST_WORDS - 1]
             letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             columns = [piece.column(0).take(pa.array(text))]
-            columns += [pa.array((letters[b] - letters[starts[text]]).astype(np.int32)) for b in (begins, ends)]
+            columns += [pa.array((letters[b] - letters[a]).astype(np.int32)) for a, b in ((starts[text], begins), (begins, ends))]
             columns += [pa.array(shingles.span_hashes(data, begins, ends).view(np.int64))]
-            yield pa.record_batch(columns, names=["id", "start", "end", "digest"])
+            yield pa.record_batch(columns, names=["id", "start", "length", "digest"])
 
 
 def _shared(found: DataFrame) -> DataFrame:
@@ -94,6 +96,16 @@ def _shared(found: DataFrame) -> DataFrame:
     return stored(owners.where("first_id <> last_id").select("digest", "first_id"), "digests")
 
 
+def _likely(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """All rows that ``asked`` has and few others, so that the join with it moves few texts for nothing."""
+    bit = F.pmod(F.xxhash64("row"), F.lit(ROW_BITS))
+    bucket, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    marked = asked.select(bucket.alias("bucket"), place.alias("place")).groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits"))
+    placed = rows.withColumn("bucket", bucket).withColumn("place", place).join(F.broadcast(marked), "bucket")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return placed.where(F.getbit(byte, (F.col("place") % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, passages, repeated_chars, removable) for each document with a passage that another has too.
 
@@ -106,13 +118,14 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     """
     rows = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
     # Two hashes that start apart tell different rows apart.
-    rows = rows.withColumn("row", F.concat_ws(" ", F.xxhash64("id", "text"), F.xxhash64(F.lit(1), "id", "text")))
-    marks = rows.select("row", "id", "text").mapInArrow(_anchor_rows, "row string, id bigint, at int, digest bigint")
-    marks = stored(marks, "anchors")
-    asked = marks.join(_shared(marks), "digest").groupBy("row").agg(F.collect_set("at").alias("at"))
-    near = rows.join(asked, "row").select("id", "text", "at").mapInArrow(_stretches, "id bigint, start int, end int, digest bigint")
+    rows = rows.withColumn("row", F.struct(F.xxhash64("id", "text").alias("x"), F.xxhash64(F.lit(1), "id", "text").alias("y")))
+    # Found twice rather than stored, as all anchors take a good part of the input's size.
+    marks = rows.select("row", "id", "text").mapInArrow(_anchor_rows, "row struct<x:bigint,y:bigint>, id bigint, at int, digest bigint")
+    asked = stored(marks.join(_shared(marks), "digest").groupBy("row").agg(F.collect_set("at").alias("at")), "asked")
+    near = _likely(rows, asked).join(asked, "row").select("id", "text", "at")
+    near = near.mapInArrow(_stretches, "id bigint, start int, length int, digest bigint")
     near = stored(near, "stretches")
-    found = near.join(_shared(near), "digest").select("id", "start", "end", "first_id")
+    found = near.join(_shared(near), "digest").select("id", "start", (F.col("start") + F.col("length")).alias("end"), "first_id")
     in_text = Window.partitionBy("id").orderBy("start", "end")
     starts_run = F.coalesce(F.col("start") > F.lag("end").over(in_text), F.lit(True)).cast("int")
     runs = found.withColumn("new", starts_run).withColumn("run", F.sum("new").over(in_text)).groupBy("id", "run")

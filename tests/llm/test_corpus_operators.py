@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from supportlens.llm import decontaminate, embedding_duplicates, near_duplicates, repeated_passages, toxicity, word_model
 
@@ -211,6 +212,13 @@ def test_passages_count_from_fifty_words_wherever_they_stand(spark):
     assert {r.doc_id: [tuple(p) for p in r.passages] for r in found} == want
 
 
+def test_passages_move_only_texts_that_may_share_one(spark):
+    """Every tenth of 2000 rows is asked for; hardly any other may come along."""
+    rows = spark.range(2000).select(F.struct(F.xxhash64("id").alias("x"), F.col("id").alias("y")).alias("row"), "id")
+    likely = {r.id for r in repeated_passages._likely(rows, rows.where("id % 10 = 0").select("row")).collect()}
+    assert likely >= set(range(0, 2000, 10)) and len(likely) <= 202
+
+
 def test_word_model_prefers_order(spark):
     ordered = " ".join(["one two three four five six"] * 400)
     words = ordered.split()
