@@ -1,21 +1,23 @@
 """Which tokens of two tokenizers stand for the same text.
 
-Both tokenizers run over a whole text.  Where tokens of both end at one byte and the
-next ones begin with a space on both sides, the text is cut into windows of token ids,
-about a word each.  A window's alignment depends on its two id tuples alone, so each
-worker works it out once and remembers it.
+A text is cut at single spaces between words, which tokens of neither side cross.  A
+word's tokens don't depend on the words around it, so each worker runs both tokenizers
+over a word when it first meets it and remembers the ids.  The tokens of many texts are
+then aligned at once by where they end.
 """
 
 from __future__ import annotations
 
 import functools
 import json
+import re
 from array import array
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -25,136 +27,120 @@ from supportlens.llm.byte_bpe import PIECES, byte_letters
 from supportlens.llm.shared import stored
 from supportlens.llm.shingles import pieces
 
-#: Windows that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Bytes, about, of the words that a worker remembers before it starts afresh.
+REMEMBERED = 240 << 20
 #: Texts are aligned in runs of about so many bytes.
 RUN_BYTES = 1 << 19
 
 #: How the second tokenizer writes a space in its pieces.
 _SPACE_MARK = "▁"
 
+#: A single space between two words.
+_GAP = re.compile(r" (?<=\S )(?=\S)")
+
 _SCHEMA = """`row` bigint, id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string,
     links array<struct<a:int,b:int,n:int>>"""
 
 
-class Side:
-    """The bytes of one tokenizer's tokens by id."""
-
-    def __init__(self, tokens: dict[int, bytes]):
-        self.bytes_of = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-        self.lengths = np.array([len(t) for t in self.bytes_of], np.int64)
-        self.spaced = np.array([t[:1] == b" " for t in self.bytes_of])
-
-    def spells(self, ids: list[int], text: bytes) -> bool:
-        return b"".join(map(self.bytes_of.__getitem__, ids)) == text
-
-
 def _piece_bytes(model: sentencepiece.SentencePieceProcessor, i: int) -> bytes:
     piece = model.id_to_piece(i)
     return bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace(_SPACE_MARK, " ").encode()
 
 
-class Windows(dict):
-    """Numbers of the windows met so far, by the packed ids of both sides.
-
-    ``groups`` has how many groups each one has, ``texts`` the groups as text and ``links`` its
-    linked pairs, each packed into one number.
-    """
-
-    def __init__(self, a: Side, b: Side):
-        super().__init__()
-        self.lengths_a, self.lengths_b = a.lengths.tolist(), b.lengths.tolist()
-        self.names = list(map(str, range(max(len(a.lengths), len(b.lengths)))))
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.groups: list[int] = []
-        self.texts: list[str] = []
-        self.links: list[bytes] = []
-
-    def __missing__(self, window: tuple[bytes, bytes]) -> int:
-        rest_a, rest_b = (iter(memoryview(ids).cast("i").tolist()) for ids in window)
-        lengths_a, lengths_b, names = self.lengths_a, self.lengths_b, self.names
-        texts, links = [], []
-        for a in rest_a:
-            b = next(rest_b)
-            links.append(a << 32 | b)
-            own, theirs = names[a], names[b]
-            # How far the tokens of a reach beyond those of b.
-            ahead = lengths_a[a] - lengths_b[b]
-            while ahead:
-                if ahead < 0:
-                    a = next(rest_a)
-                    ahead += lengths_a[a]
-                    own += "," + names[a]
-                else:
-                    b = next(rest_b)
-                    ahead -= lengths_b[b]
-                    theirs += "," + names[b]
-                links.append(a << 32 | b)
-            texts.append(own + "|" + theirs)
-        number = self[window] = len(self.groups)
-        self.groups.append(len(texts))
-        self.texts.append(";".join(texts))
-        self.links.append(array("q", links).tobytes())
-        return number
-
-
-_NOTHING = np.zeros(0, np.int64)
-
-
 class Aligner:
     """Aligns the tokens of a byte-level BPE (a) with those of a piece model (b)."""
 
     def __init__(self, definition: str, model: bytes):
         parsed, letters = json.loads(definition), byte_letters()
         special = {t["content"] for t in parsed["added_tokens"]}
-        vocabulary = {i: bytes(map(letters.__getitem__, token)) for token, i in parsed["model"]["vocab"].items() if token not in special}
         # Ids rise in the order of merges, so they serve as ranks.
-        ranks = {token: i for i, token in vocabulary.items()}
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in parsed["model"]["vocab"].items() if token not in special}
         self.encoder = tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.a = Side(vocabulary)
-        self.b = Side({i: _piece_bytes(self.pieces, i) for i in range(self.pieces.get_piece_size())})
-        self.windows = Windows(self.a, self.b)
-
-    def align_all(self, texts: list[str]) -> list[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
-        """``align`` for each text.  One tokenizer after the other is quicker than turn by turn."""
-        ids_a = [self.encoder.encode_ordinary(" " + t) for t in texts]
-        ids_b = self.pieces.encode(texts, num_threads=1)
-        return list(map(self.align, texts, ids_a, ids_b))
-
-    def align(self, text: str, ids_a: list[int], ids_b: list[int]) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
-        """Numbers of tokens and groups, the groups as text, the linked id pairs (packed into one
-        number each) and how often each is linked; nothing where side b's tokens don't spell
+        ids_b = range(self.pieces.get_piece_size())
+        self.bytes_b = [_piece_bytes(self.pieces, i) for i in ids_b]
+        #: Whether some piece of b goes on after a word's end, so that texts can't be cut into words.
+        self.crossing = any(_SPACE_MARK in self.pieces.id_to_piece(i).lstrip(_SPACE_MARK) for i in ids_b)
+        #: Above all ids of both sides.
+        self.size = max(len(ids_b), *(i + 1 for i in ranks.values()))
+        self.lengths_a, self.lengths_b = np.zeros(self.size, np.int64), np.zeros(self.size, np.int64)
+        self.lengths_a[list(ranks.values())] = list(map(len, ranks))
+        self.lengths_b[: len(ids_b)] = list(map(len, self.bytes_b))
+        #: Every id with each mark that can follow it in a list of groups.
+        self.names = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(self.size)])
+        #: Both sides' ids, four bytes each, of the words met so far, and about how many bytes that takes.
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.held = 0
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode new words; None stands for one that side b's tokens don't spell."""
+        words = list(words)
+        # One tokenizer after the other is quicker than turn by turn.
+        ids_a = [self.encoder.encode_ordinary(" " + w) for w in words]
+        ids_b = self.pieces.encode(words, num_threads=1)
+        for word, a, b in zip(words, ids_a, ids_b):
+            # Side a has a token for every byte, so it spells any text.
+            spelt = b"".join([self.bytes_b[i] for i in b]) == b" " + word.encode()
+            self.known[word] = (array("i", a).tobytes(), array("i", b).tobytes()) if spelt else None
+        self.held += sum(map(len, words)) * 8 + len(words) * 300
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Both sides' ids of each text, four bytes each; none where side b's tokens don't spell
         a space and the text."""
-        nothing = 0, 0, 0, "", _NOTHING, _NOTHING
-        if not text:
-            return nothing
-        a, b = np.array(ids_a, np.int32), np.array(ids_b, np.int32)
-        # Side a has a token for every byte, so it spells any text.
-        if not self.b.spells(ids_b, b" " + text.encode()):
-            return nothing
-        ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
-        # Candidates are ends before a token of a that begins with a space; the other side must agree.
-        cut_a = np.flatnonzero(self.a.spaced[a[1:]]) + 1
-        cut_b = np.searchsorted(ends_b, ends_a[cut_a - 1], "left") + 1
-        agree = (cut_b < len(b)) & (ends_b[cut_b - 1] == ends_a[cut_a - 1]) & self.b.spaced[b[np.minimum(cut_b, len(b) - 1)]]
-        cuts_a = [0, *(4 * cut_a[agree]).tolist(), 4 * len(a)]
-        cuts_b = [0, *(4 * cut_b[agree]).tolist(), 4 * len(b)]
-        packed_a, packed_b, windows = a.tobytes(), b.tobytes(), self.windows
-        if len(windows) > REMEMBERED:
-            windows.forget()
-        found = [windows[packed_a[i:i_end], packed_b[j:j_end]] for i, i_end, j, j_end in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-
-        times = Counter(found)
-        links = [windows.links[w] for w in times]
-        each = np.repeat(list(times.values()), [len(pairs) // 8 for pairs in links])
-        pairs, place = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
-        n_groups = sum(map(windows.groups.__getitem__, found))
-        groups = ";".join(map(windows.texts.__getitem__, found))
-        return len(a), len(b), n_groups, groups, pairs, np.bincount(place, each).astype(np.int64)
+        cut = [([t] if self.crossing else _GAP.split(t)) if t else [] for t in texts]
+        if self.held > REMEMBERED:
+            self.known.clear()
+            self.held = 0
+        self.learn(set(chain.from_iterable(cut)).difference(self.known))
+        found = [list(map(self.known.__getitem__, words)) for words in cut]
+        return [(b"", b"") if not ids or None in ids else tuple(map(b"".join, zip(*ids))) for ids in found]
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
+        """The columns n_a, n_b, n_groups, groups and links of ``align_documents``."""
+        packed = list(zip(*self.encode(texts)))
+        a, b = (np.frombuffer(b"".join(ids), np.int32).astype(np.int64) for ids in packed)
+        # Where each text's tokens begin, and where the last text's end.
+        from_a, from_b = (np.cumsum([0, *map(len, ids)]) // 4 for ids in packed)
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+
+        # A token of a overlaps those of b from ``first`` to ``last``; a group ends where both sides end.
+        last = np.searchsorted(ends_b, ends_a)
+        closes = ends_b[last] == ends_a
+        first = np.concatenate([[0], (last + closes)[:-1]])
+        partners = last - first + 1
+        partner = np.arange(partners.sum()) + np.repeat(first - np.cumsum(partners) + partners, partners)
+        text = np.repeat(np.arange(len(texts)), np.diff(from_a))
+        links = np.repeat((text * self.size + a) * self.size, partners) + b[partner]
+
+        n_groups = np.diff(np.concatenate([[0], np.cumsum(closes)])[from_a])
+        numbers = map(pa.array, (np.diff(from_a), np.diff(from_b), n_groups))
+        end_a = np.flatnonzero(closes)
+        return [*numbers, self.listed(a, b, end_a, last[end_a], from_a + from_b), self.counted(links, len(texts))]
+
+    def listed(self, a: np.ndarray, b: np.ndarray, end_a: np.ndarray, end_b: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """Each text's groups as text, given the last tokens of all groups on both sides."""
+        closes_a, closes_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        closes_a[end_a] = closes_b[end_b] = 1
+        # A token of a comes after those of b in earlier groups, one of b after those of a up to its own group.
+        place_a = np.arange(len(a)) + np.concatenate([[0], end_b + 1])[np.cumsum(closes_a) - closes_a]
+        place_b = np.arange(len(b)) + (end_a + 1)[np.cumsum(closes_b) - closes_b]
+        names = np.empty(len(a) + len(b), np.int64)
+        names[place_a] = a + self.size * closes_a
+        names[place_b] = b + self.size * 2 * closes_b
+        # No mark follows a text's last group.
+        names[bounds[1:][np.diff(bounds) > 0] - 1] += self.size
+        return pc.binary_join(_lists(bounds, self.names.take(pa.array(names))), "")
+
+    def counted(self, links: np.ndarray, n_texts: int) -> pa.Array:
+        """Each text's different links and how often it has them."""
+        links, times = np.unique(links, return_counts=True)
+        bounds = np.searchsorted(links, np.arange(n_texts + 1) * self.size**2)
+        numbers = [pa.array(n.astype(np.int32)) for n in (links // self.size % self.size, links % self.size, times)]
+        return _lists(bounds, pa.StructArray.from_arrays(numbers, names=["a", "b", "n"]))
+
+
+def _lists(bounds: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
 @functools.lru_cache(1)
@@ -171,6 +157,7 @@ def align_documents(docs: DataFrame, byte_bpe_file: str, piece_file: str, id: st
     a group ends; ``groups`` lists them as ``a1,a2|b1;a3|b2,b3``.  ``links`` counts every pair of
     ids whose tokens overlap.  A null or empty text, or one that a side's tokens don't spell
     exactly, has no tokens: zeros and empty lists.  ``row`` tells apart rows that repeat an id.
+    Side b may have rules that normalise its input, but none that reaches across a space.
 
     Both files are read where the query is built; executors need no copy.
     """
@@ -183,24 +170,13 @@ def align_documents(docs: DataFrame, byte_bpe_file: str, piece_file: str, id: st
         tools = aligner(definition, model)
         for batch in batches:
             for run in pieces(batch, 2, RUN_BYTES):
-                yield _record(run, tools.align_all([t or "" for t in run.column(2).to_pylist()]))
+                columns = [run.column(0), run.column(1), *tools.align([t or "" for t in run.column(2).to_pylist()])]
+                yield pa.record_batch(columns, names=["row", "id", "n_a", "n_b", "n_groups", "groups", "links"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(align, _SCHEMA)
 
 
-def _record(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-    ends = np.cumsum([0, *(len(r[4]) for r in rows)])
-    pairs, times = (np.concatenate([_NOTHING, *(r[k] for r in rows)]) for k in (4, 5))
-    numbers = [n.astype(np.int32) for n in (pairs >> 32, pairs & 0xFFFFFFFF, times)]
-    links = pa.StructArray.from_arrays([pa.array(n) for n in numbers], names=["a", "b", "n"])
-    columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(3)]
-    return pa.record_batch(
-        [batch.column(0), batch.column(1), *columns, pa.array([r[3] for r in rows], pa.string()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), links)],
-        names=["row", "id", "n_a", "n_b", "n_groups", "groups", "links"],
-    )
-
-
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """(a, b, documents, best): in how many documents a pair of ids is linked, and whether
     no other partner of the same a is linked in more."""

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import io
 import os
+import shutil
 
+import pytest
 import sentencepiece
 import tokenizers
 
-from supportlens.llm import jobs
+from supportlens.llm import jobs, token_alignment
 
 TEXTS = [
     "The quick brown fox jumps over the lazy dog, unbelievably often; antidisestablishmentarianism!",
@@ -97,3 +100,38 @@ def test_alignment_of_real_documents(spark, sf001):
 def test_alignment_of_an_empty_table(spark, tmp_path):
     _write(spark, str(tmp_path), [])
     assert jobs.document_token_alignment(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("options", [{"split_by_whitespace": False}, {"normalization_rule_name": "nmt_nfkc", "remove_extra_whitespaces": True}])
+def test_alignment_with_other_piece_models(spark, tmp_path, monkeypatch, options):
+    """One has pieces that span words, one rewrites some letters and spaces."""
+    model = io.BytesIO()
+    options = {"normalization_rule_name": "identity", "remove_extra_whitespaces": False} | options
+    lines = ["the quick fox and the quick dog", "The quick fox jumps over the lazy dog", "over the lazy dog and the fox"] * 20
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(lines), model_writer=model, model_type="bpe", vocab_size=340, byte_fallback=True, hard_vocab_limit=False, minloglevel=2, **options
+    )
+    shutil.copy(jobs.tokenizer_file(), tmp_path)
+    (tmp_path / "piece_bpe_32k.model").write_bytes(model.getvalue())
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    texts = [*lines[:3], *TEXTS]
+    _write(spark, str(tmp_path), texts)
+    want = dict(enumerate(_brute(texts)))
+    assert {r[0]: tuple(r[1:]) for r in jobs.document_token_alignment(spark, str(tmp_path)).collect()} == want
+    assert want[0][0] > 0
+
+
+def test_tokenizers_run_once_over_each_word():
+    with open(jobs.tokenizer_file(), encoding="utf-8") as f, open(jobs.tokenizer_file("piece_bpe_32k.model"), "rb") as g:
+        tools = token_alignment.Aligner(f.read(), g.read())
+    asked, encoder = [], tools.encoder
+
+    class Recorder:
+        def encode_ordinary(self, text: str) -> list[int]:
+            asked.append(text)
+            return encoder.encode_ordinary(text)
+
+    tools.encoder = Recorder()
+    first = tools.align(["one fish two fish", "red fish\n\nblue fish"])
+    assert sorted(asked) == [" fish", " fish\n\nblue", " one", " red", " two"]
+    assert tools.align(["one fish two fish", "red fish\n\nblue fish"]) == first and len(asked) == 5
