@@ -11,7 +11,7 @@ Each task trains on its own part of the corpus; their networks are averaged.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -87,7 +87,7 @@ def vocabulary(words: np.ndarray, counts: np.ndarray, class_counts: np.ndarray,
     order_of_leaves = np.argsort(leaf, kind="stable")
     starts = np.concatenate([[0], np.cumsum(np.bincount(leaf, minlength=n))])
     log_share = np.concatenate([np.zeros(len(words)), -np.log(class_words + 1)])
-    return Vocabulary(words[order], log_share, top, starts, nodes[order_of_leaves].astype(np.int32), turns[order_of_leaves], odds)
+    return Vocabulary(words[order], log_share, top, starts, nodes[order_of_leaves], turns[order_of_leaves], odds)
 
 
 class Network:
@@ -107,30 +107,34 @@ class Network:
         self.words, self.places, self.tree = np.split(weights, [n + 1, n + 1 + len(PLACES)])
 
     def hidden(self, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The window's words; then for those within REACH of neither end, which are words, and the hidden units."""
-        words, is_word = self.words.take(window, axis=0), window[REACH:-REACH] < len(self.words) - 1
-        hidden = np.tanh(sum(words[_beside(p, len(is_word))] * place for p, place in zip(PLACES, self.places, strict=True)))
+        """The window's words; then for those within REACH of neither end, where words stand, and their hidden units."""
+        words, at = self.words.take(window, axis=0), np.flatnonzero(window[REACH:-REACH] < len(self.words) - 1)
+        n = len(window) - 2 * REACH
+        hidden = np.tanh(sum(words[_beside(p, n)] * place for p, place in zip(PLACES, self.places, strict=True)))
         hidden[:, 0] = 1
-        return words, is_word, hidden[is_word]
+        return words, at, hidden.take(at, axis=0)
 
     def ways(self, hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
         """The turns to the targets at the top nodes, and how much less likely than the other turn each
-        is; then for all further steps the node and its weights, the turn, its target, and the same;
-        and where the steps of each target start, and how many it has."""
+        is; then for all further steps the node and its weights, the turn, its target, the target's
+        hidden units, and the same."""
         top = self.known.top.take(target, axis=0).astype(np.float32)
         lengths = self.known.starts[target + 1] - self.known.starts[target]
         first = np.cumsum(lengths) - lengths
         at = np.arange(lengths.sum()) + np.repeat(self.known.starts[target] - first, lengths)
         node, turn, owner = self.known.nodes.take(at), self.known.turns.take(at), np.repeat(np.arange(len(target)), lengths)
         weights = self.tree.take(node, axis=0)
-        lean = np.einsum("ij,ij->i", hidden.take(owner, axis=0), weights) * turn
-        return top, _against((hidden @ self.tree[-TOP:].T) * top), node, weights, turn, owner, _against(lean), first, lengths
+        units = hidden.take(owner, axis=0)
+        lean = (units * weights) @ np.ones(HIDDEN, np.float32) * turn
+        return top, _against((hidden @ self.tree[-TOP:].T) * top), node, weights, turn, owner, units, _against(lean)
 
     def log_probability(self, window: np.ndarray) -> np.ndarray:
         """Of each word that is within REACH of neither end of the window."""
-        _, is_word, hidden = self.hidden(window)
-        top, against, _, _, _, owner, further, _, _ = self.ways(hidden, window[REACH:-REACH][is_word])
-        total = np.log(1 + against * np.abs(top)).sum(axis=1)
+        _, at, hidden = self.hidden(window)
+        top, against, _, _, _, owner, _, further = self.ways(hidden, window[REACH:-REACH].take(at))
+        against *= np.abs(top, out=top)
+        against += 1
+        total = np.log(against, out=against).sum(axis=1)
         return -total - np.bincount(owner, np.log(1 + further), len(total))
 
 
@@ -138,8 +142,16 @@ def _beside(place: int, n: int) -> slice:
     return slice(REACH + place, REACH + place + n)
 
 
+# These work in place, as new arrays of this size cost more than the sums.
 def _against(lean: np.ndarray) -> np.ndarray:
-    return np.exp(np.minimum(-lean, np.float32(80)))
+    lean = np.negative(lean, out=lean)
+    return np.exp(np.minimum(lean, np.float32(80), out=lean), out=lean)
+
+
+def _error(against: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    against /= 1 + against
+    against *= turn
+    return against
 
 
 class Training:
@@ -153,43 +165,55 @@ class Training:
 
     def learn(self, window: np.ndarray) -> None:
         network = self.network
-        words, is_word, hidden = network.hidden(window)
-        top, against, node, weights, turn, owner, further, first, lengths = network.ways(hidden, window[REACH:-REACH][is_word])
-        top_error, error = top * (against / (1 + against)), turn * (further / (1 + further))
-        back = top_error @ network.tree[-TOP:]
-        if len(node):
-            back[lengths > 0] += np.add.reduceat(error[:, None] * weights, first[lengths > 0])
-        slope = np.zeros((len(is_word), HIDDEN), np.float32)
-        slope[is_word] = back * (1 - hidden * hidden)
+        words, at, hidden = network.hidden(window)
+        top, against, node, weights, turn, owner, units, further = network.ways(hidden, window[REACH:-REACH].take(at))
+        top_error, error = _error(against, top), _error(further, turn)
+        back = top_error @ network.tree[-TOP:] + _summed(owner, _scaled(weights, error), len(hidden))
+        slope = np.zeros((len(window) - 2 * REACH, HIDDEN), np.float32)
+        slope[at] = back * (1 - hidden * hidden)
 
         around, places = np.zeros_like(words), np.zeros_like(network.places)
         for k, p in enumerate(PLACES):
-            beside = _beside(p, len(is_word))
+            beside = _beside(p, len(slope))
             around[beside] += slope * network.places[k]
             places[k] = np.einsum("ij,ij->j", slope, words[beside])
         n = len(network.words)
-        self._move(slice(len(self.used) - TOP, None), top_error.T @ hidden, np.count_nonzero(top, axis=0))
-        self._move(slice(n, n + len(PLACES)), places, len(hidden))
-        self._move(*_summed(window, around.T))
-        if len(node):
-            rows, *sums = _summed(node, (error * unit.take(owner) for unit in np.ascontiguousarray(hidden.T)))
-            self._move(n + len(PLACES) + rows, *sums)
-
-    def _move(self, rows: np.ndarray | slice, slope: np.ndarray, used: np.ndarray | int) -> None:
+        passed = np.ones(len(top), np.float32) @ np.abs(top, out=top)
+        self._move(np.arange(len(self.used) - TOP, len(self.used)), top_error.T @ hidden, passed.astype(np.int64))
+        self._move(np.arange(n, n + len(PLACES)), places, len(hidden))
+        self._move_each(0, window, around)
+        self._move_each(n + len(PLACES), node, _scaled(units, error))
+
+    def _move_each(self, start: int, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Move rows, counted from ``start``, that may repeat by the sums of their slopes."""
+        used = np.bincount(rows, minlength=1)
+        found = np.flatnonzero(used > 0)
+        place = np.zeros(len(used), np.int64)
+        place[found] = np.arange(len(found))
+        self._move(start + found, _summed(place.take(rows), slopes, len(found)), used.take(found))
+
+    def _move(self, rows: np.ndarray, slope: np.ndarray, used: np.ndarray | int) -> None:
+        # Numpy's take is several times quicker than an index here.
         self.used[rows] += used
-        moved = self.moved[rows] + slope * slope
+        moved = self.moved.take(rows, axis=0)
+        moved += slope * slope
         self.moved[rows] = moved
-        self.network.weights[rows] += RATE * slope / np.sqrt(moved)
+        slope *= RATE
+        slope /= np.sqrt(moved, out=moved)
+        slope += self.network.weights.take(rows, axis=0)
+        self.network.weights[rows] = slope
+
+
+def _scaled(rows: np.ndarray, by: np.ndarray) -> np.ndarray:
+    return np.einsum("i,ij->ij", by, rows)
 
 
-def _summed(rows: np.ndarray, slopes: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different rows, the sums of their slopes, which are given by hidden unit, and how often each occurs."""
-    used = np.bincount(rows)
-    found = np.flatnonzero(used)
-    place = np.zeros(len(used), np.int64)
-    place[found] = np.arange(len(found))
-    place = place[rows]
-    return found, np.stack([np.bincount(place, s, len(found)) for s in slopes], axis=1).astype(np.float32), used[found]
+def _summed(place: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the rows at each of n places.  Two hidden units are added at once, as the parts of a complex number."""
+    sums = np.zeros((HIDDEN // 2, n), np.complex64)
+    for total, units in zip(sums, rows.view(np.complex64).T, strict=True):
+        np.add.at(total, place, units)
+    return np.ascontiguousarray(sums.T).view(np.float32)
 
 
 def _hashed_words(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

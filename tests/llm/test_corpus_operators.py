@@ -243,6 +243,26 @@ def test_word_model_tells_words_of_one_frequency_apart(spark):
     assert scores[0] > max(scores[1], scores[2]) + 1
 
 
+def test_word_model_steps_follow_the_slope():
+    """A first step moves a weight of slope s by RATE * s / sqrt(1 + s * s); words and nodes repeat in the window."""
+    rng, n_classes = np.random.default_rng(5), 1 << word_model.CLASS_BITS
+    counts = np.ones(n_classes, np.int64)
+    known = word_model.vocabulary(np.arange(300, dtype=np.uint64), np.arange(300) + 1, counts, counts)
+    window = rng.integers(0, 300, 60)
+    window[[0, 1, 30, 31, -2, -1]] = len(known.log_share)
+    training, before = word_model.Training(known), word_model.Network(known)
+    training.learn(window)
+    moved = training.network.weights - before.weights
+    for row in {*window[10:14].tolist(), len(before.words), len(moved) - 1, *np.flatnonzero(np.abs(moved[:, 3]) > 0.05)[-4:].tolist()}:
+        value, around = before.weights[row, 3], []
+        for change in (0.01, -0.01):
+            before.weights[row, 3] = value + change
+            around.append(before.log_probability(window).sum())
+        before.weights[row, 3] = value
+        slope = (around[0] - around[1]) / 0.02
+        assert abs(moved[row, 3] - word_model.RATE * slope / np.sqrt(1 + slope * slope)) < 2e-3
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(k, " ".join(prose(rng, 40) + (rng.sample(["zork", "blarg", "fnord"], 2) if k % 4 == 0 else [])), int(k % 4 == 0)) for k in range(400)]
